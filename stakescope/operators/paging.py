@@ -111,4 +111,4 @@ def _rows_for_keys(df: DataFrame, keys: DataFrame, key: str, unique: bool, n: in
     # ``keys`` holds at most ``n`` values (offset + size), fixed by the caller.
     side = F.broadcast(keys) if n <= BROADCAST_KEYS else keys
     matched = df.join(side, key, "left_semi")
-    return distinct_transactions(matched, unique, key)
+    return distinct_transactions(matched, unique, key).orderBy(key)

@@ -192,3 +192,36 @@ def quarantined_inserts(spark: SparkSession, root: str) -> DataFrame:
 def ledger_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean transaction table and return it read back."""
     return jobs.write_clean_ledger(spark, table_path(root, "ledger"), scratch_path(spark, "clean-ledger"))
+
+
+def ingest_ledger_inserts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Validate and load the insert feed exactly once; the accepted lines.
+
+    The ledger is the warehouse's extract plus appends under ``work``; the
+    registry of processed lines and the quarantine table live there too.
+    """
+    base = (work or scratch_path(spark, "ingest")).rstrip("/")
+    job = jobs.LedgerIngest(
+        spark, [table_path(root, "ledger")], f"{base}/ledger", table_path(root, "accounts"),
+        f"{base}/registry", f"{base}/quarantine",
+    )
+    return job.run(read_table(spark, root, "ledger_inserts"))
+
+
+def generate_and_load_ledger(
+    spark: SparkSession, root: str, n: int = 100_000, seed: int = 42, load_time=None,
+    work: str | None = None,
+) -> DataFrame:
+    """Generate ``n`` administrator transactions and append them after the ledger."""
+    base = (work or scratch_path(spark, "generated")).rstrip("/")
+    when = load_time or _default_load_time()
+    return jobs.generate_and_load(
+        spark, [table_path(root, "ledger"), f"{base}/ledger"], f"{base}/ledger",
+        n=n, seed=seed, load_time=when,
+    )
+
+
+def _default_load_time():
+    import datetime as dt
+
+    return dt.datetime.now().replace(microsecond=0)
