@@ -78,3 +78,16 @@ def test_zscore_alerts_score_against_running_stats(spark, work):
     got = spark.read.parquet(f"{work}/alerts").drop("epoch")
     want = zscore.zscore_outliers(tx)
     assert compare(_rows(got), got.columns, want.columns, _rows(want)) == []
+
+
+def test_stream_ingest_restart_appends_nothing_twice(spark, work, data_dir):
+    from stakescope.plans import streams
+    from stakescope.plans.jobs import read_ledger_store
+
+    root = f"{data_dir}/sf0.001"
+    first = streams.stream_ingest_ledger_inserts(spark, root, work=f"{work}/job").count()
+    again = streams.stream_ingest_ledger_inserts(spark, root, work=f"{work}/job").count()
+    store = read_ledger_store(spark, [f"{root}/ledger.parquet", f"{work}/job/ledger"])
+    base = spark.read.parquet(f"{root}/ledger.parquet").count()
+    assert first == again
+    assert store.count() == base + first
