@@ -10,9 +10,10 @@ task; one account can hold a tenth of the ledger or more.  Instead:
    the previous ``lookback`` rows, the row's position and the group size.
    Copies of a transaction sort next to each other here and are dropped in
    the same pass, so no separate shuffle on ``id`` is needed.
-3. Only the first ``lookback`` rows of a group can see rows of an earlier
-   bucket.  The first and last ``lookback`` rows of every group are at most
-   ``2 * lookback`` rows per group; a second window over just those rows,
+3. Buckets are contiguous in the order, so only the first user of a bucket
+   can have rows in earlier buckets.  Its first ``lookback`` rows, with the
+   last ``lookback`` rows of every bucket's last user, are at most
+   ``2 * lookback`` rows per bucket; a second window over just those rows,
    per user, gives the first rows their true predecessors.
 
 Step 2's result is written once to the shared checkpoint folder, because the
@@ -70,6 +71,7 @@ def trailing_sums(
     whole = Window.partitionBy("_b", "user_id")
     within = ranged.select(
         *keep,
+        "_b",
         F.sum("amount").over(frame).alias("_s"),
         F.count("amount").over(frame).alias("_c"),
         F.row_number().over(group).alias("_rn"),
@@ -77,17 +79,31 @@ def trailing_sums(
     )
     fixed = stage(within, "trailing")
 
-    body = fixed.where(F.col("_rn") > lookback).select(*keep, "_s", "_c")
-    edges = fixed.where(
-        (F.col("_rn") <= lookback) | (F.col("_n") - F.col("_rn") < lookback)
+    # Range buckets are contiguous in the full order, so only the first user
+    # of a bucket can have rows in earlier buckets, and only the last user of
+    # a bucket can continue into later ones.  One row per bucket names them.
+    bounds = fixed.groupBy("_b").agg(
+        F.max(F.col("user_id").isNull().cast("int")).alias("_has_null"),
+        F.min("user_id").alias("_lo"),
+        F.max("user_id").alias("_hi"),
+    ).select(
+        "_b",
+        F.when(F.col("_has_null") == 1, F.lit(None)).otherwise(F.col("_lo")).alias("_first"),
+        F.col("_hi").alias("_last"),
     )
+    marked = fixed.join(F.broadcast(bounds), "_b")
+    head = F.col("user_id").eqNullSafe(F.col("_first")) & (F.col("_rn") <= lookback)
+    tail = F.col("user_id").eqNullSafe(F.col("_last")) & (F.col("_n") - F.col("_rn") < lookback)
+    body = marked.where(~head).select(*keep, "_s", "_c")
+    # At most 2 * lookback rows per bucket: a tiny per-user window.
+    edges = marked.where(head | tail).withColumn("_head", head)
     per_user = Window.partitionBy("user_id").orderBy(*_within_user()).rowsBetween(-lookback, -1)
     heads = edges.select(
         *keep,
         F.sum("amount").over(per_user).alias("_s"),
         F.count("amount").over(per_user).alias("_c"),
-        "_rn",
-    ).where(F.col("_rn") <= lookback).drop("_rn")
+        "_head",
+    ).where(F.col("_head")).drop("_head")
     return body.unionByName(heads)
 
 
