@@ -102,3 +102,21 @@ def ledger_dashboard_summary(
         F.col("n_above").cast("bigint"), "avg_tax", "total_tax",
         F.ceil(F.col("total_rows") / F.lit(page_size)).cast("bigint").alias("total_pages"),
     )
+
+
+@dataclass
+class PageView:
+    """One page of rows and a one-row frame with the page's totals and range."""
+
+    rows: DataFrame
+    info: DataFrame
+
+
+def ledger_page_view(tx: DataFrame, page: int = 1, size: int = 25, unique: bool = False) -> PageView:
+    """Rows ``(page-1)*size+1 .. page*size`` in id order, with ``total_rows``,
+    ``total_pages``, ``start_idx`` and ``end_idx``."""
+    from stakescope.operators import paging
+    from stakescope.schema import LEDGER_COLUMNS
+
+    rows = paging.page_rows(tx, page, size, unique=unique).select(*LEDGER_COLUMNS)
+    return PageView(rows, paging.page_info(tx, page, size, unique=unique))

@@ -142,8 +142,7 @@ def page_info(spark: SparkSession, root: str, page: int = 1, size: int = 25) ->
 
 
 def ledger_page_view(spark: SparkSession, root: str, page: int = 1, size: int = 25) -> DataFrame:
-    rows = paging.page_rows(_ledger(spark, root), page, size)
-    return rows.select(*LEDGER_COLUMNS)
+    return reports.ledger_page_view(_ledger(spark, root), page, size).rows
 
 
 def ledger_keyset_page(spark: SparkSession, root: str, after_id=None, size: int = 25) -> DataFrame:

@@ -65,3 +65,12 @@ def test_pages_cover_the_table_once(spark):
     assert seen == list(range(1, 54))
     with pytest.raises(ValueError):
         paging.page_rows(tx, 0, 25)
+
+
+def test_page_view_reports_its_range(spark):
+    from stakescope.plans import reports
+
+    view = reports.ledger_page_view(amounts_ledger(spark, [1] * 53), page=3, size=25)
+    assert [r.id for r in view.rows.collect()] == [51, 52, 53]
+    info = view.info.first()
+    assert (info.total_rows, info.total_pages, info.start_idx, info.end_idx) == (53, 3, 51, 53)
