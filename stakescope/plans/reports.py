@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import amount_above, tax
-from stakescope.operators import segments, trailing, zscore
+from stakescope.operators import paging, segments, trailing, zscore
 from stakescope.operators.dedup import distinct_transactions
 from stakescope.operators.metrics import DEFAULT_THRESHOLD, TAX_RATE
+from stakescope.schema import LEDGER_COLUMNS
 
 
 @dataclass
@@ -115,8 +116,5 @@ class PageView:
 def ledger_page_view(tx: DataFrame, page: int = 1, size: int = 25, unique: bool = False) -> PageView:
     """Rows ``(page-1)*size+1 .. page*size`` in id order, with ``total_rows``,
     ``total_pages``, ``start_idx`` and ``end_idx``."""
-    from stakescope.operators import paging
-    from stakescope.schema import LEDGER_COLUMNS
-
     rows = paging.page_rows(tx, page, size, unique=unique).select(*LEDGER_COLUMNS)
     return PageView(rows, paging.page_info(tx, page, size, unique=unique))
