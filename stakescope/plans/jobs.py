@@ -19,7 +19,7 @@ from stakescope.operators.dedup import distinct_transactions
 from stakescope.operators.synth import synthetic_transactions
 from stakescope.schema import LEDGER_COLUMNS
 from stakescope.sources.sinks import append_parquet
-from stakescope.sources.tables import TableNotFound, _exists, read_parquet_table
+from stakescope.sources.tables import TableNotFound, path_exists, read_parquet_table
 
 
 def write_clean_ledger(spark: SparkSession, ledger_path: str, out_path: str) -> DataFrame:
@@ -36,7 +36,7 @@ def write_clean_ledger(spark: SparkSession, ledger_path: str, out_path: str) ->
 
 def read_ledger_store(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The ledger held in several Parquet locations (a base extract and appends)."""
-    frames = [read_parquet_table(spark, p, "ledger") for p in paths if _exists(spark, p)]
+    frames = [read_parquet_table(spark, p, "ledger") for p in paths if path_exists(spark, p)]
     if not frames:
         raise TableNotFound(f"no ledger found at any of {paths}")
     out = frames[0]
@@ -95,7 +95,7 @@ class LedgerIngest:
         return read_ledger_store(self.spark, [*self.ledger_paths, self.target])
 
     def _registered(self) -> DataFrame | None:
-        if not _exists(self.spark, self.registry):
+        if not path_exists(self.spark, self.registry):
             return None
         return self.spark.read.parquet(self.registry)
 
@@ -108,7 +108,7 @@ class LedgerIngest:
             if not missing.isEmpty():
                 append_parquet(missing.select(*LEDGER_COLUMNS), f"{self.target}/restore={uuid.uuid4().hex}")
         rejected = registered.where(F.col("reason").isNotNull())
-        if _exists(self.spark, self.quarantine):
+        if path_exists(self.spark, self.quarantine):
             rejected = rejected.join(self.spark.read.parquet(self.quarantine), list(ingest.LINE_KEY), "left_anti")
         if not rejected.isEmpty():
             rejected.select(

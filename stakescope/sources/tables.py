@@ -58,7 +58,8 @@ def conform(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the file system the session reaches."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -73,7 +74,7 @@ def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """
     if table not in SCHEMAS:
         raise KeyError(f"unknown table {table!r}; known: {sorted(SCHEMAS)}")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise TableNotFound(f"table {table!r} not found at {path}")
     try:
         df = spark.read.parquet(path)

@@ -30,7 +30,7 @@ from stakescope.functions.amounts import amount_above, nearest_centre
 from stakescope.operators.metrics import DEFAULT_THRESHOLD
 from stakescope.operators.zscore import zscore
 from stakescope.schema import INSERTS_SCHEMA, LEDGER_SCHEMA
-from stakescope.sources.tables import _exists
+from stakescope.sources.tables import path_exists
 
 
 def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def _epoch_writer(root: str):
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
         path = f"{root}/epoch={epoch_id}"
-        if _exists(batch.sparkSession, f"{path}/_SUCCESS"):
+        if path_exists(batch.sparkSession, f"{path}/_SUCCESS"):
             return
         batch.write.mode("append").parquet(path)
     return write
@@ -204,10 +204,10 @@ def _zscore_step(state_root: str, alerts_root: str, cutoff: float):
     def step(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         alerts_path = f"{alerts_root}/epoch={epoch_id}"
-        if _exists(spark, f"{alerts_path}/_SUCCESS"):
+        if path_exists(spark, f"{alerts_path}/_SUCCESS"):
             return
         prev = (0, 0.0, 0.0)
-        if _exists(spark, state_root):
+        if path_exists(spark, state_root):
             earlier = spark.read.parquet(state_root).where(F.col("epoch") < epoch_id)
             last = earlier.orderBy(F.desc("epoch")).limit(1).collect()
             if last:
