@@ -91,3 +91,21 @@ def test_stream_ingest_restart_appends_nothing_twice(spark, work, data_dir):
     base = spark.read.parquet(f"{root}/ledger.parquet").count()
     assert first == again
     assert store.count() == base + first
+
+
+def test_volatility_resumes_when_new_files_arrive(spark, work):
+    rows = [(i, i % 4, (i * 53) % 700, T0, False) for i in range(1, 301)]
+    first, later = ledger(spark, rows[:200]), ledger(spark, rows[150:])  # overlap repeats rows
+    first.write.parquet(f"{work}/in/part=1")
+    ckpt, out = f"{work}/ckpt", f"{work}/vol"
+
+    def run():
+        stream = ls.ledger_stream(spark, f"{work}/in/*")
+        ls.run_available(ls.epoch_writer(ls.running_user_volatility(stream), out, "update").option("checkpointLocation", ckpt))
+
+    run()
+    later.write.parquet(f"{work}/in/part=2")
+    run()
+    got = ls.latest_rows(spark, out, ["user_id"]).select("user_id", "n_amounts", "std")
+    want = metrics.user_volatility(first.unionByName(later)).select("user_id", "n_amounts", "std")
+    assert compare(_rows(got), got.columns, want.columns, _rows(want)) == []
