@@ -54,7 +54,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, per_file
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the smallest ``page_id`` is a response and the others revisit it.  A null
     html is an empty payload, a null url an empty address; other columns are
-    ignored.  ``per_file`` bounds the captures in a file.
+    ignored.  ``per_file`` bounds the captures in a file; each file is one gzip stream.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"))
@@ -85,7 +85,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, per_file
                 F.concat(F.lit("page-id: "), F.coalesce(capture.cast("string"), F.lit("")), F.lit("\r\n"))),
     ]
     rows = captures.select(F.concat_ws(END, *records).alias("value"))
-    rows.write.option("maxRecordsPerFile", per_file).text(path, lineSep=END)
+    rows.write.option("maxRecordsPerFile", per_file).text(path, compression="gzip", lineSep=END)
 
 
 def parse_archive(content: bytes) -> Iterator[tuple]:
