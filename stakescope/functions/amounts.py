@@ -15,7 +15,7 @@ from stakescope.schema import AMOUNT_TYPE
 
 # Accepted amount text once outer ASCII spaces are removed: an optional minus
 # sign, ASCII digits, and optionally a point with one or two digits.
-AMOUNT_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 # Amounts must stay strictly below this in absolute value to fit DECIMAL(10,2).
 AMOUNT_LIMIT = Decimal("100000000")
@@ -23,7 +23,7 @@ AMOUNT_LIMIT = Decimal("100000000")
 
 def strip_ascii_spaces(text: Column) -> Column:
     """``text`` without leading and trailing ASCII spaces (U+0020 only)."""
-    return F.regexp_replace(text, r"^ +| +$", "")
+    return F.regexp_replace(text, r"^ +| +\z", "")
 
 
 def amount_text_valid(text: Column) -> Column:
@@ -63,13 +63,12 @@ def nearest_centre(amount: Column, centres) -> Column:
     The line is split at the midpoints of neighbouring centres; an amount on a
     midpoint goes to the lower centre.  NULL amount gives NULL.
     """
-    ordered = sorted(float(c) for c in centres)
+    ordered = sorted(Decimal(str(c)) for c in centres)
     if not ordered:
         raise ValueError("at least one centre is needed")
     if len(set(ordered)) != len(ordered):
         raise ValueError("centres must be distinct")
-    value = amount.cast("double")
     index = F.lit(0)
     for lo, hi in zip(ordered, ordered[1:]):
-        index = index + F.when(value > F.lit((lo + hi) / 2.0), 1).otherwise(0)
+        index = index + F.when(amount > F.lit((lo + hi) / 2), 1).otherwise(0)
     return F.when(amount.isNotNull(), index.cast("int"))

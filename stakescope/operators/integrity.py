@@ -36,7 +36,7 @@ AUDIT_RULES = (
 
 
 def _count_if(cond) -> F.Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    return F.count_if(cond)
 
 
 def _too_long(c: str, limit: int) -> F.Column:

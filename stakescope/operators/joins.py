@@ -2,9 +2,9 @@
 
 In the wallet tables one account (the administrator) carries a large share
 of the transactions, insert lines and login attempts.  A shuffle join sends
-all rows of a key to one task, so :func:`hot_key_join` splits the left side:
-rows of hot keys meet a broadcast of the matching right rows where they are,
-and only the remaining, balanced rows are shuffled.
+all rows of a key to one task, so :func:`hot_key_join` deals the left rows of
+hot keys into shares and gives each share its own copy of the matching right
+rows.  Rows with a NULL key match nothing and skip the join.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from stakescope.staging import stage
 
 # A key is hot when it has more left rows than one task should take.
 HOT_ROWS = 1_000_000
-# Bounds on what is broadcast: the hot keys and the right rows that match them.
+# Tasks that share one hot key.
+SHARES = 32
+# Up to this number of hot keys only their rows are dealt out; beyond it all rows are.
 MAX_HOT_KEYS = 100_000
-MAX_HOT_MATCHES = 2_000_000
 
 
 def hot_keys(left: DataFrame, on: str, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -42,22 +43,24 @@ def hot_key_join(
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    keyed = left.where(F.col(on).isNotNull())
     hot = stage(hot_keys(left, on, hot_rows), "hot-keys")
     n_hot = hot.count()
     if n_hot == 0:
-        return left.join(right, on, how)
-    if n_hot > MAX_HOT_KEYS:
-        # Too many to broadcast: leave the split to the adaptive skew join.
-        return left.join(right, on, how)
-    right_hot = right.join(F.broadcast(hot), on, "left_semi")
-    if right_hot.count() > MAX_HOT_MATCHES:
-        return left.join(right, on, how)
-    right_hot = stage(right_hot, "hot-matches")
-    left_hot = left.join(F.broadcast(hot), on, "left_semi")
-    left_cold = left.join(F.broadcast(hot), on, "left_anti")
-    near = left_hot.join(F.broadcast(right_hot), on, how)
-    far = left_cold.join(right, on, how)
-    return near.unionByName(far)
+        joined = keyed.join(right, on, how)
+    else:
+        every = F.sequence(F.lit(0), F.lit(SHARES - 1))
+        share = F.pmod(F.xxhash64(*left.columns), F.lit(SHARES)).cast("int")
+        if n_hot <= MAX_HOT_KEYS:
+            marked = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+            keyed, right = keyed.join(marked, on, "left"), right.join(marked, on, "left")
+            share, every = F.when(F.col("_hot"), share).otherwise(0), F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0)))
+        dealt = keyed.withColumn("_share", share).drop("_hot")
+        copies = right.withColumn("_share", F.explode(every)).drop("_hot")
+        joined = dealt.join(copies, [on, "_share"], how).drop("_share")
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(left.where(F.col(on).isNull()), allowMissingColumns=True)
 
 
 # A key set up to this many rows is broadcast for a semi- or anti-join.

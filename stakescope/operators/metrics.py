@@ -76,7 +76,20 @@ def user_volatility_ranked(tx: DataFrame, unique: bool = False) -> DataFrame:
     """Every user with ``std`` and a distinct 1-based ``rank``.
 
     Most volatile first; NULL std last; ties by ``user_id`` with NULL last.
+    Users are ordered by their variance from exact sums of cents, so equal
+    deviations tie whatever order their amounts were added in.
     """
-    per_user = user_volatility(tx, unique).select("user_id", "std")
-    order = [F.col("std").desc_nulls_last(), F.col("user_id").asc_nulls_last()]
+    rows = distinct_transactions(tx.select("id", "user_id", "amount"), unique)
+    cents = (F.col("amount") * 100).cast("decimal(12,0)")
+    sums = rows.groupBy("user_id").agg(
+        F.count("amount").cast("decimal(19,0)").alias("n"),
+        F.sum(cents).cast("decimal(38,0)").alias("total"),
+        F.sum(cents * cents).cast("decimal(38,0)").alias("squares"),
+        F.stddev_samp(F.col("amount").cast("double")).alias("std"),
+    )
+    spread = F.try_subtract(F.try_multiply("n", "squares"), F.try_multiply("total", "total")).cast("double")
+    exact = F.try_divide(spread, (F.col("n") * (F.col("n") - 1)).cast("double"))
+    # Sums beyond 38 digits fall back to the rounded deviation.
+    per_user = sums.select("user_id", "std", F.coalesce(exact, F.pow(F.col("std") * 100, F.lit(2))).alias("variance"))
+    order = [F.col("variance").desc_nulls_last(), F.col("user_id").asc_nulls_last()]
     return number_rows(per_user, order, "rank").select("user_id", "std", "rank")

@@ -51,7 +51,7 @@ def synthetic_transactions(
         (F.col("max_id") + F.col("_pos")).alias("id"),
         F.lit(user_id).cast("bigint").alias("user_id"),
         amount.alias("amount"),
-        F.lit(when).cast("timestamp_ntz").alias("transaction_date"),
+        F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz").alias("transaction_date"),
     )
     return rows.withColumn(
         "is_fraud", F.coalesce(amount_above(F.col("amount"), fraud_threshold), F.lit(False))

@@ -70,6 +70,17 @@ def write_account_version(spark: SparkSession, accounts_path: str, resets_path:
     return read_parquet_table(spark, out_path, "accounts")
 
 
+OUTCOME_SCHEMA = (
+    "batch_id bigint, line_no int, id bigint, user_id bigint, amount decimal(10,2), transaction_date timestamp_ntz, "
+    "is_fraud boolean, amount_text string, received_at timestamp_ntz, reason string"
+)
+
+
+def _read_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """Registered or quarantined lines below ``path``; a folder that a failed write left empty has none."""
+    return spark.read.schema(OUTCOME_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+
+
 class LedgerIngest:
     """Exactly-once loading of insert lines into a Parquet ledger.
 
@@ -97,7 +108,7 @@ class LedgerIngest:
     def _registered(self) -> DataFrame | None:
         if not path_exists(self.spark, self.registry):
             return None
-        return self.spark.read.parquet(self.registry)
+        return _read_outcomes(self.spark, self.registry)
 
     def _restore(self, registered: DataFrame) -> None:
         accepted = registered.where(F.col("reason").isNull())
@@ -109,7 +120,7 @@ class LedgerIngest:
                 append_parquet(missing.select(*LEDGER_COLUMNS), f"{self.target}/restore={uuid.uuid4().hex}")
         rejected = registered.where(F.col("reason").isNotNull())
         if path_exists(self.spark, self.quarantine):
-            rejected = rejected.join(self.spark.read.parquet(self.quarantine), list(ingest.LINE_KEY), "left_anti")
+            rejected = rejected.join(_read_outcomes(self.spark, self.quarantine), list(ingest.LINE_KEY), "left_anti")
         if not rejected.isEmpty():
             rejected.select(
                 *ingest.LINE_KEY, "user_id", "amount_text", "received_at", "reason"

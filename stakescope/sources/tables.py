@@ -77,8 +77,12 @@ def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     if not path_exists(spark, path):
         raise TableNotFound(f"table {table!r} not found at {path}")
     try:
-        df = spark.read.parquet(path)
+        # Loads lie in folders of their own beside plain files.
+        df = spark.read.option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException as exc:
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            # A first load that failed leaves a folder without data files.
+            return spark.createDataFrame([], SCHEMAS[table])
         raise TableNotFound(f"table {table!r} at {path} cannot be read: {exc}") from exc
     return conform(df, SCHEMAS[table], f"{table} at {path}")
 

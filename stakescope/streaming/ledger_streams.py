@@ -86,13 +86,13 @@ def _epoch_writer(root: str):
 def latest_rows(spark: SparkSession, root: str, key: list[str]) -> DataFrame:
     """Per ``key``, the row written by the latest epoch under ``root``."""
     rows = spark.read.parquet(root)
-    if not key:
-        last = rows.agg(F.max("epoch").alias("epoch"))
-        return rows.join(F.broadcast(last), "epoch").drop("epoch")
     value_cols = [c for c in rows.columns if c not in key and c != "epoch"]
+    # One row per key, also where a replayed epoch wrote its rows again.
     latest = rows.groupBy(*key).agg(
         F.max_by(F.struct(*value_cols), F.col("epoch")).alias("_v")
     )
+    if not key:
+        latest = latest.where(F.col("_v").isNotNull())
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
@@ -204,11 +204,14 @@ def _zscore_step(state_root: str, alerts_root: str, cutoff: float):
     def step(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         alerts_path = f"{alerts_root}/epoch={epoch_id}"
-        if path_exists(spark, f"{alerts_path}/_SUCCESS"):
+        state_path = f"{state_root}/epoch={epoch_id}"
+        counted = path_exists(spark, f"{state_path}/_SUCCESS")
+        if counted and path_exists(spark, f"{alerts_path}/_SUCCESS"):
             return
         prev = (0, 0.0, 0.0)
         if path_exists(spark, state_root):
-            earlier = spark.read.parquet(state_root).where(F.col("epoch") < epoch_id)
+            stored = spark.read.schema("n bigint, mean double, m2 double, epoch bigint").parquet(state_root)
+            earlier = stored.where(F.col("epoch") < epoch_id)
             last = earlier.orderBy(F.desc("epoch")).limit(1).collect()
             if last:
                 prev = (last[0]["n"], last[0]["mean"], last[0]["m2"])
@@ -232,10 +235,10 @@ def _zscore_step(state_root: str, alerts_root: str, cutoff: float):
             zscore(F.col("amount"), F.lit(mean if n else None).cast("double"),
                    F.lit(std).cast("double")).alias("z_score"),
         ).where(F.col("z_score") > F.lit(float(cutoff)))
+        # The figures come first: a replay after a crash then finds them, and only adds the alerts.
+        if not counted:
+            spark.createDataFrame([(n, float(mean), float(m2))], "n bigint, mean double, m2 double").write.mode("append").parquet(state_path)
         scored.write.mode("append").parquet(alerts_path)
-        spark.createDataFrame(
-            [(epoch_id, n, float(mean), float(m2))], "epoch bigint, n bigint, mean double, m2 double"
-        ).drop("epoch").write.mode("append").parquet(f"{state_root}/epoch={epoch_id}")
     return step
 
 

@@ -25,11 +25,12 @@ def test_hot_key_join_equals_plain_join(spark, how):
     assert sorted(joins.hot_key_join(left, right, "k", how, hot_rows=10).collect(), key=str) == want
 
 
-def test_fallbacks_equal_plain_join(spark, monkeypatch):
+def test_many_hot_keys_and_large_key_sets_equal_plain_join(spark, monkeypatch):
     left, right = _sides(spark)
-    want = sorted(left.join(right, "k", "left").collect(), key=str)
-    monkeypatch.setattr(joins, "MAX_HOT_MATCHES", 0)
-    assert sorted(joins.hot_key_join(left, right, "k", "left", hot_rows=10).collect(), key=str) == want
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 0)
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        want = sorted(left.join(right, "k", how).collect(), key=str)
+        assert sorted(joins.hot_key_join(left, right, "k", how, hot_rows=10).collect(), key=str) == want
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     keys = right.select("k")
     assert sorted(joins.filter_by_keys(left, keys, "k").collect(), key=str) == sorted(left.join(keys.distinct(), "k", "left_semi").collect(), key=str)
