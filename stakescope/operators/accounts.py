@@ -52,9 +52,3 @@ def password_reset_merge(accounts: DataFrame, resets: DataFrame) -> DataFrame:
         F.coalesce(F.col("new_hash"), F.col("password_hash")).alias("password_hash"),
         "role",
     )
-
-
-def changed_accounts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows of ``after`` whose hash differs from ``before`` (joined on ``id``)."""
-    old = before.select("id", F.col("password_hash").alias("_old"))
-    return after.join(old, "id").where(~F.col("password_hash").eqNullSafe(F.col("_old"))).drop("_old")

@@ -9,6 +9,8 @@ so the table default applies: the insert time and false.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +27,16 @@ BAD_AMOUNT = "bad_amount"
 UNKNOWN_USER = "unknown_user"
 
 
-def apply_defaults(lines: DataFrame) -> DataFrame:
-    """Fill omitted ``transaction_date`` (with ``received_at``) and ``is_fraud`` (false)."""
+def apply_defaults(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Fill omitted ``transaction_date`` (with ``received_at``) and ``is_fraud`` (false).
+
+    ``carry`` names extra columns to keep.
+    """
     return lines.select(
         "batch_id", "line_no", "user_id", "amount_text",
         F.coalesce(F.col("is_fraud"), F.lit(DEFAULT_IS_FRAUD)).alias("is_fraud"),
         F.coalesce(F.col("transaction_date"), F.col("received_at")).alias("transaction_date"),
-        "received_at",
+        "received_at", *carry,
     )
 
 
@@ -49,6 +54,17 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def first_arrivals(files: list[DataFrame]) -> DataFrame:
+    """One row per line of several files: its copy that arrived first.
+
+    That is the copy in the earliest file, there with the lowest ``arrival_id``.
+    Adds ``file_no``, counted from 1.
+    """
+    rows = reduce(DataFrame.unionByName, [f.withColumn("file_no", F.lit(n)) for n, f in enumerate(files, 1)])
+    values = ["file_no", "arrival_id", "user_id", "amount_text", "is_fraud", "transaction_date", "received_at"]
+    return rows.groupBy(*LINE_KEY).agg(F.min(F.struct(*values)).alias("_f")).select(*LINE_KEY, "_f.*")
+
+
 def unknown_users(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct non-null ``user_id`` of ``lines`` that are no account id."""
     users = lines.where(F.col("user_id").isNotNull()).select("user_id").distinct()
@@ -107,16 +123,15 @@ def line_ids(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return numbered.select(*LINE_KEY, "id")
 
 
-def accepted_rows(lines: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Accepted distinct lines ready for the ledger, with defaults and ids.
+def accepted_rows(checked: DataFrame, base: DataFrame, order=LINE_ORDER) -> DataFrame:
+    """The accepted lines of :func:`validate_lines`, ready for the ledger.
 
-    Columns: ``batch_id``, ``line_no``, ``id``, ``user_id``, ``amount``,
-    ``transaction_date``, ``is_fraud`` (plus ``received_at`` for ordering).
+    Defaults are filled in, amounts parsed, and ids follow ``base`` (one row with
+    ``max_id``) in ``order``.
     """
-    checked = validate_lines(distinct_lines(lines), accounts)
-    good = apply_defaults(checked.where(F.col("reason").isNull()).drop("reason"))
-    parsed = good.withColumn("amount", parse_amount_text(F.col("amount_text")))
-    numbered = assign_ids(parsed, largest_id(ledger))
+    carry = tuple(c for c in order if c not in LINE_ORDER)
+    good = apply_defaults(checked.where(F.col("reason").isNull()), carry)
+    numbered = assign_ids(good.withColumn("amount", parse_amount_text(F.col("amount_text"))), base, order)
     return numbered.select(
-        *LINE_KEY, "id", "user_id", "amount", "transaction_date", "is_fraud", "received_at"
+        *LINE_KEY, "id", "user_id", "amount", "transaction_date", "is_fraud", "amount_text", "received_at"
     )

@@ -1,26 +1,26 @@
-"""Pages of a table in key order.
+"""Pages of a table in the order of an integer key.
 
-Two forms are offered:
+* Key-set pages (``after_id``, ``size``) look at a short range of keys above
+  ``after_id`` and widen it until the page is full.  The range reaches the
+  Parquet reader, so a page costs the same wherever it lies.
+* Offset pages (``page``, ``size``) first find the key that ends the page before:
+  keys are counted per range, and only the range holding the position is looked
+  at again in finer ranges.  From there they are key-set pages.
 
-* Offset pages (``page``, ``size``) as shown in the dashboard.  Page ``p``
-  needs the ``p * size`` smallest distinct keys, which Spark finds as a
-  bounded top-k (``TakeOrderedAndProject``) rather than a full sort.
-* Key-set pages (``after_id``, ``size``) for deep paging: the filter on the
-  key reaches the Parquet reader, so every page costs the same.
-
-Copies of a row are dropped among the candidates only.  A top-k over raw
-keys is no bound when one key has many copies, so each task first keeps its
-own smallest distinct keys (see :func:`smallest_distinct_keys`).
+Rows without a key are on no page.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakescope.operators.dedup import distinct_transactions
+from stakescope.operators.ordering import number_rows
+
+# Ranges that one pass counts keys in; so many counts at most come to the driver.
+RANGES = 1000
+LARGEST_KEY = 2**63 - 1
 
 
 def _check_page(page: int, size: int) -> None:
@@ -46,6 +46,27 @@ def page_info(tx: DataFrame, page: int = 1, size: int = 25, key: str = "id", uni
     )
 
 
+def key_at(df: DataFrame, position: int, key: str = "id", unique: bool = False) -> int | None:
+    """The key at a 1-based ``position`` among the distinct keys; None past the end."""
+    keys = df.select(key)
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    while low is not None:
+        step = -(-(high - low + 1) // RANGES)
+        near = distinct_transactions(keys.where(F.col(key).between(low, high)), unique, key)
+        slot = F.floor((F.col(key) - F.lit(low)).cast("decimal(20,0)") / F.lit(step)).cast("bigint")
+        counts = near.groupBy(slot.alias("slot")).count().orderBy("slot").collect()
+        for slot, n in counts:
+            if position <= n:
+                break
+            position -= n
+        else:
+            return None
+        low, high = low + slot * step, min(high, low + slot * step + step - 1)
+        if step == 1:
+            return low
+    return None
+
+
 def page_rows(
     df: DataFrame, page: int = 1, size: int = 25, key: str = "id", unique: bool = False
 ) -> DataFrame:
@@ -54,61 +75,53 @@ def page_rows(
     The last page may be short and a page past the end is empty.
     """
     _check_page(page, size)
-    offset = (page - 1) * size
-    wanted = smallest_distinct_keys(df, offset + size, key, unique)
-    picked = wanted.orderBy(key).offset(offset) if offset else wanted
-    return _rows_for_keys(df, picked, key, unique, offset + size)
+    if page == 1:
+        return keyset_page(df, None, size, key, unique)
+    before = key_at(df, (page - 1) * size, key, unique)
+    return df.where(F.lit(False)) if before is None else keyset_page(df, before, size, key, unique)
 
 
 def keyset_page(
-    df: DataFrame, after_id=None, size: int = 25, key: str = "id", unique: bool = False
+    df: DataFrame, after_id: int | None = None, size: int = 25, key: str = "id", unique: bool = False
 ) -> DataFrame:
     """The ``size`` rows with the smallest keys strictly above ``after_id``.
 
     ``after_id=None`` starts below every key.  Passing the largest key of a
     page as the next ``after_id`` visits every row exactly once.
     """
-    if size < 1:
-        raise ValueError(f"size must be at least 1, got {size}")
-    rest = df if after_id is None else df.where(F.col(key) > F.lit(after_id))
-    wanted = smallest_distinct_keys(rest, size, key, unique)
-    return _rows_for_keys(rest, wanted, key, unique, size)
-
-
-def smallest_distinct_keys(df: DataFrame, n: int, key: str = "id", unique: bool = False) -> DataFrame:
-    """The ``n`` smallest distinct values of ``key`` (a frame of one column).
-
-    With unique keys this is Spark's bounded top-k.  Otherwise each task
-    keeps only its ``n`` smallest distinct keys, vectorised over Arrow
-    batches, so the shuffle that finishes the distinct carries at most ``n``
-    keys per task instead of every key of the table.
+    _check_page(1, size)
+    low = df.agg(F.min(key)).first()[0] if after_id is None else after_id + 1
+    last = None if low is None else _page_end(df, low, size, key)
+    if last is None:
+        return df.where(F.lit(False))
+    return distinct_transactions(df.where(F.col(key).between(low, last)), unique, key).orderBy(key)
+
+
+def _page_end(df: DataFrame, low: int, size: int, key: str) -> int | None:
+    """The last key of the page that starts at ``low``; None if no key follows."""
+    width, top = 16 * size, None
+    while True:
+        high = min(low + width, LARGEST_KEY)
+        near = df.where(F.col(key).between(low, high)).select(key).distinct().orderBy(key).limit(size)
+        n, last = near.agg(F.count(key), F.max(key)).first()
+        if n == size:
+            return last
+        if top is None:
+            top = df.where(F.col(key) >= low).agg(F.max(key)).first()[0]
+        if top is None or high >= top:
+            return last
+        width *= 16
+
+
+def page_directory(df: DataFrame, size: int = 25, key: str = "id", unique: bool = False) -> DataFrame:
+    """The key range of every page.
+
+    Columns: ``page``, ``after_id`` (the last key of the page before, NULL for
+    the first), ``first_id``, ``last_id`` and ``n_rows``.
     """
-    keys = df.select(key)
-    if not unique:
-        keys = keys.mapInPandas(_task_smallest(key, n), keys.schema).distinct()
-    return keys.orderBy(key).limit(n)
-
-
-def _task_smallest(key: str, n: int):
-    def smallest(batches):
-        best = None
-        for batch in batches:
-            values = batch[key].dropna().to_numpy()
-            if best is not None:
-                values = np.concatenate([best, values])
-            best = np.unique(values)[:n]
-        if best is not None and len(best):
-            yield pd.DataFrame({key: best})
-    return smallest
-
-
-# Above this many wanted keys (a very deep offset page) they are joined by
-# shuffle instead of broadcast.
-BROADCAST_KEYS = 1_000_000
-
-
-def _rows_for_keys(df: DataFrame, keys: DataFrame, key: str, unique: bool, n: int) -> DataFrame:
-    # ``keys`` holds at most ``n`` values (offset + size), fixed by the caller.
-    side = F.broadcast(keys) if n <= BROADCAST_KEYS else keys
-    matched = df.join(side, key, "left_semi")
-    return distinct_transactions(matched, unique, key).orderBy(key)
+    _check_page(1, size)
+    placed = number_rows(distinct_transactions(df.select(key), unique, key), [F.col(key).asc()])
+    page = F.ceil(F.col("position") / F.lit(size)).cast("bigint").alias("page")
+    pages = placed.groupBy(page).agg(F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.count(key).alias("n_rows"))
+    before = pages.select((F.col("page") + 1).alias("page"), F.col("last_id").alias("after_id"))
+    return pages.join(before, "page", "left").select("page", "after_id", "first_id", "last_id", "n_rows")

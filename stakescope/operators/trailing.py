@@ -157,12 +157,3 @@ def spike_count(tx: DataFrame, cap: int = 100, factor=5, lookback: int = 3, uniq
     """One row: ``total`` spikes and ``shown``, the smaller of total and ``cap``."""
     total = spikes(tx, factor, lookback, unique).agg(F.count(F.lit(1)).alias("total"))
     return total.select("total", F.least(F.col("total"), F.lit(cap).cast("bigint")).alias("shown"))
-
-
-def spike_top(tx: DataFrame, k: int = 100, factor=5, lookback: int = 3, unique: bool = False) -> DataFrame:
-    """The ``k`` spikes with the largest amount, ties by id."""
-    return (
-        spikes(tx, factor, lookback, unique)
-        .orderBy(F.desc("amount"), F.asc("id"))
-        .limit(k)
-    )

@@ -74,9 +74,3 @@ def zscore_outlier_count(tx: DataFrame, cutoff: float = 3.0, unique: bool = Fals
     """One row, ``n_outliers``: all outliers, before any display limit."""
     hits = zscore_outliers(tx, cutoff, unique, columns=("id", "amount"))
     return hits.agg(F.count(F.lit(1)).alias("n_outliers"))
-
-
-def zscore_top(tx: DataFrame, k: int = 50, cutoff: float = 3.0, unique: bool = False) -> DataFrame:
-    """The ``k`` highest-scoring outliers, ties by id: ``id``, ``amount``, ``z_score``."""
-    hits = zscore_outliers(tx, cutoff, unique, columns=("id", "amount"))
-    return hits.orderBy(F.desc("z_score"), F.asc("id")).limit(k).select("id", "amount", "z_score")

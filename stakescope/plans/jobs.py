@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from stakescope.operators import accounts as acct
 from stakescope.operators import ingest
 from stakescope.operators.dedup import distinct_transactions
+from stakescope.operators.joins import hot_key_join
 from stakescope.operators.synth import synthetic_transactions
-from stakescope.schema import LEDGER_COLUMNS
+from stakescope.schema import LEDGER_COLUMNS, PASSWORD_HASH_MAX, ROLE_MAX, SCHEMAS, USERNAME_MAX
 from stakescope.sources.sinks import append_parquet
-from stakescope.sources.tables import TableNotFound, path_exists, read_parquet_table
+from stakescope.sources.tables import TableNotFound, names_in, path_exists, read_parquet_table, write_marker
+from stakescope.staging import stage
 
 
 def write_clean_ledger(spark: SparkSession, ledger_path: str, out_path: str) -> DataFrame:
@@ -86,11 +89,11 @@ class LedgerIngest:
 
     State lives in ``registry``: for every processed line, its outcome (new
     id and ledger columns, or the rejection reason) under one folder per run.
-    A run registers its lines *before* touching the ledger and quarantine;
-    any later run first restores registered rows that are missing from the
-    ledger or the quarantine (checked by id and line key), so a run that
-    failed half way is finished without loss or duplicates, and lines seen
-    before are never loaded twice.
+    A run registers its lines *before* touching the ledger and quarantine, and
+    leaves a marker once both are written.  Later runs first complete runs
+    without a marker (their rows are looked up by id and line key), so a run that
+    failed half way is finished without loss or duplicates, and finished runs
+    are not looked at again.  Lines seen before are never loaded twice.
     """
 
     def __init__(self, spark: SparkSession, ledger_paths: list[str], target: str,
@@ -110,66 +113,119 @@ class LedgerIngest:
             return None
         return _read_outcomes(self.spark, self.registry)
 
-    def _restore(self, registered: DataFrame) -> None:
-        accepted = registered.where(F.col("reason").isNull())
-        low = accepted.agg(F.min("id")).first()[0]
-        if low is not None:
-            present = self._ledger().where(F.col("id") >= F.lit(low)).select("id")
-            missing = accepted.join(present, "id", "left_anti")
-            if not missing.isEmpty():
-                append_parquet(missing.select(*LEDGER_COLUMNS), f"{self.target}/restore={uuid.uuid4().hex}")
-        rejected = registered.where(F.col("reason").isNotNull())
-        if path_exists(self.spark, self.quarantine):
-            rejected = rejected.join(_read_outcomes(self.spark, self.quarantine), list(ingest.LINE_KEY), "left_anti")
+    def _resume(self) -> None:
+        """Complete the runs that stopped after registering their lines."""
+        names = set(names_in(self.spark, self.registry))
+        for run in sorted(n for n in names if n.startswith("run=") and f"_finished-{n}" not in names):
+            outcome = _read_outcomes(self.spark, f"{self.registry}/{run}")
+            low = outcome.agg(F.min("id")).first()[0]
+            accepted, rejected = outcome.where("reason is null"), outcome.where("reason is not null")
+            if low is not None:
+                accepted = accepted.join(self._ledger().where(F.col("id") >= low).select("id"), "id", "left_anti")
+            if path_exists(self.spark, self.quarantine):
+                rejected = rejected.join(_read_outcomes(self.spark, self.quarantine), list(ingest.LINE_KEY), "left_anti")
+            self._write(run, accepted, rejected)
+
+    def _write(self, run: str, accepted: DataFrame, rejected: DataFrame) -> None:
+        """Bring the outcome of ``run`` to the ledger and the quarantine, then mark it finished."""
+        if not accepted.isEmpty():
+            append_parquet(accepted.select(*LEDGER_COLUMNS), f"{self.target}/load={uuid.uuid4().hex}")
         if not rejected.isEmpty():
             rejected.select(
                 *ingest.LINE_KEY, "user_id", "amount_text", "received_at", "reason"
             ).write.mode("append").parquet(self.quarantine)
+        write_marker(self.spark, f"{self.registry}/_finished-{run}")
 
     def run(self, lines: DataFrame) -> DataFrame:
         """Process ``lines``; return the accepted rows registered by this run."""
+        self._resume()
         registered = self._registered()
-        if registered is not None:
-            self._restore(registered)
         accounts = read_parquet_table(self.spark, self.accounts_path, "accounts")
         distinct = ingest.distinct_lines(lines)
+        base = ingest.largest_id(self._ledger())
         if registered is not None:
             distinct = distinct.join(registered.select(*ingest.LINE_KEY), list(ingest.LINE_KEY), "left_anti")
-        checked = ingest.validate_lines(distinct, accounts)
-        good = ingest.apply_defaults(checked.where(F.col("reason").isNull()).drop("reason"))
-        good = good.withColumn("amount", ingest.parse_amount_text(F.col("amount_text")))
-        ledger = self._ledger()
-        base = ingest.largest_id(ledger)
-        if registered is not None:
             base = base.unionByName(ingest.largest_id(registered)).agg(F.max("max_id").alias("max_id"))
-        numbered = ingest.assign_ids(good, base)
-        run_id = uuid.uuid4().hex
-        outcome_cols = [
-            *ingest.LINE_KEY, "id", "user_id", "amount", "transaction_date", "is_fraud",
-            "amount_text", "received_at", "reason",
-        ]
-        accepted = numbered.select(
-            *ingest.LINE_KEY, "id", "user_id", "amount", "transaction_date", "is_fraud",
-            "amount_text", "received_at", F.lit(None).cast("string").alias("reason"),
-        )
-        rejected = checked.where(F.col("reason").isNotNull()).select(
-            *ingest.LINE_KEY, F.lit(None).cast("bigint").alias("id"), "user_id",
-            F.lit(None).cast("decimal(10,2)").alias("amount"),
-            "transaction_date", "is_fraud", "amount_text", "received_at", "reason",
-        )
-        run_path = f"{self.registry}/run={run_id}"
-        accepted.unionByName(rejected).select(*outcome_cols).write.parquet(run_path)
-        outcome = self.spark.read.parquet(run_path)
-        self._restore(outcome)
-        return outcome.where(F.col("reason").isNull()).select(
-            *ingest.LINE_KEY, "id", "user_id", "amount", "transaction_date", "is_fraud"
-        )
+        checked = stage(ingest.validate_lines(stage(distinct, "new-lines"), accounts), "checked-lines")
+        accepted = ingest.accepted_rows(checked, base)
+        rejected = checked.where("reason is not null")
+        outcome = accepted.unionByName(rejected, allowMissingColumns=True)
+        run = f"run={uuid.uuid4().hex}"
+        outcome.select(*[f.split()[0] for f in OUTCOME_SCHEMA.split(", ")]).write.parquet(f"{self.registry}/{run}")
+        outcome = _read_outcomes(self.spark, f"{self.registry}/{run}")
+        self._write(run, outcome.where("reason is null"), outcome.where("reason is not null"))
+        return _loaded(outcome)
 
     def loaded(self) -> DataFrame:
         """Every accepted line registered so far, over all runs."""
         registered = self._registered()
         if registered is None:
             raise TableNotFound(f"nothing registered at {self.registry}")
-        return registered.where(F.col("reason").isNull()).select(
-            *ingest.LINE_KEY, "id", "user_id", "amount", "transaction_date", "is_fraud"
-        )
+        return _loaded(registered)
+
+
+def _loaded(outcome: DataFrame) -> DataFrame:
+    return outcome.where("reason is null").select(*ingest.LINE_KEY, *LEDGER_COLUMNS)
+
+
+def load_arrivals(files: list[DataFrame], accounts: DataFrame, ledger: DataFrame, target: str) -> DataFrame:
+    """Load lines that arrived in several files after ``ledger``; return the new transactions.
+
+    Ids follow the largest ledger id in the order of arrival.  Writes
+    ``target``/ledger and ``target``/quarantine, which must not exist yet.
+    """
+    lines = stage(ingest.first_arrivals(files), "arrivals")
+    checked = stage(ingest.validate_lines(lines, accounts), "checked-lines")
+    checked.where("reason is not null").write.parquet(f"{target}/quarantine")
+    rows = ingest.accepted_rows(checked, ingest.largest_id(ledger), ("file_no", "arrival_id", *ingest.LINE_KEY))
+    append_parquet(rows, f"{target}/ledger")
+    return read_parquet_table(ledger.sparkSession, f"{target}/ledger", "ledger")
+
+
+def append_rows(spark: SparkSession, ledger_paths: list[str], target: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` below ``target`` as one load; return the whole ledger read back."""
+    append_parquet(rows, f"{target.rstrip('/')}/load={uuid.uuid4().hex}")
+    return read_ledger_store(spark, [*ledger_paths, target])
+
+
+def load_store(spark: SparkSession, accounts_path: str, ledger_path: str, store: str) -> DataFrame:
+    """Load accounts, then transactions, into the two-table store at ``store``.
+
+    Rows that break a declared rule are set aside with their ``reason``; a
+    refused account takes its transactions with it.  Each load has a folder of its
+    own with the tables ``accounts`` and ``ledger``, split into ``refused=false``
+    and ``refused=true``.  A load counts once it has its marker, so a failed one
+    leaves nothing behind that readers see.  Rows whose id was dealt with before
+    are not loaded again.
+
+    Returns ``source``, ``id`` and ``reason`` of all rows in the store.
+    """
+    schemas = {t: f"{', '.join(f'{c.name} {c.dataType.simpleString()}' for c in SCHEMAS[t])}, reason string, refused boolean" for t in ("accounts", "ledger")}
+    names = set(names_in(spark, store))
+    done = [f"{store}/{n}" for n in sorted(names) if f"_finished-{n}" in names]
+
+    def held(table: str, loads: list[str]) -> DataFrame:
+        frames = [spark.read.schema(schemas[table]).parquet(f"{path}/{table}") for path in loads]
+        return reduce(DataFrame.unionByName, frames, spark.createDataFrame([], schemas[table]))
+
+    load = f"load={uuid.uuid4().hex}"
+    reason = F.when(F.col("username").isNull(), "username_null")
+    for column, most in (("username", USERNAME_MAX), ("password_hash", PASSWORD_HASH_MAX), ("role", ROLE_MAX)):
+        reason = reason.when(F.char_length(column) > most, f"{column}_long")
+    accounts = read_parquet_table(spark, accounts_path, "accounts").join(held("accounts", done).select("id"), "id", "left_anti")
+    accounts = accounts.withColumn("reason", reason).withColumn("refused", F.col("reason").isNotNull())
+    accounts.write.partitionBy("refused").parquet(f"{store}/{load}/accounts")
+
+    known = held("accounts", [*done, f"{store}/{load}"]).where("not refused")
+    known = known.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
+    rows = distinct_transactions(read_parquet_table(spark, ledger_path, "ledger"))
+    rows = rows.join(held("ledger", done).select("id"), "id", "left_anti")
+    rows = hot_key_join(stage(rows, "new-rows"), known, "user_id", "left")
+    refused = F.col("user_id").isNotNull() & F.col("known").isNull()
+    rows = rows.withColumn("reason", F.when(refused, "user_unknown")).withColumn("refused", refused).drop("known")
+    rows.write.partitionBy("refused").parquet(f"{store}/{load}/ledger")
+    write_marker(spark, f"{store}/_finished-{load}")
+    done.append(f"{store}/{load}")
+    return reduce(DataFrame.unionByName, [
+        held(table, done).select(F.lit(table).alias("source"), "id", "reason") for table in schemas
+    ])

@@ -1,14 +1,13 @@
 """The dashboard's analyses, each as one plan over the transaction table.
 
-Every report returns lazy frames.  Where a view shows a limited list and a
-total, both are returned, the total counted before the limit.
+Where a view shows a limited list and totals, it returns the list; a
+``pyspark.sql.Observation`` given as ``totals`` gets the totals, counted before
+the limit in the same run that produces the list.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import amount_above, tax
@@ -16,31 +15,36 @@ from stakescope.operators import paging, segments, trailing, zscore
 from stakescope.operators.dedup import distinct_transactions
 from stakescope.operators.metrics import DEFAULT_THRESHOLD, TAX_RATE
 from stakescope.schema import LEDGER_COLUMNS
+from stakescope.staging import stage
 
 
-@dataclass
-class ListReport:
-    """A limited list of rows and a one-row frame with the full count."""
+def _observed(rows: DataFrame, totals: Observation | None, **figures: Column) -> DataFrame:
+    """``rows``, with ``figures`` sent to ``totals`` when they are computed."""
+    return rows if totals is None else rows.observe(totals, *[c.alias(name) for name, c in figures.items()])
 
-    rows: DataFrame
-    total: DataFrame
 
+def zscore_anomaly_report(
+    tx: DataFrame, k: int = 50, cutoff: float = 3.0, unique: bool = False, totals: Observation | None = None
+) -> DataFrame:
+    """The ``k`` highest z-scores: ``id``, ``amount``, ``z_score``.
 
-def zscore_anomaly_report(tx: DataFrame, k: int = 50, cutoff: float = 3.0, unique: bool = False) -> ListReport:
-    """The ``k`` highest z-scores (``id``, ``amount``, ``z_score``) and ``n_outliers``."""
+    ``totals`` gets ``n_outliers``.
+    """
     hits = zscore.zscore_outliers(tx, cutoff, unique, columns=("id", "amount"))
-    top = hits.orderBy(F.desc("z_score"), F.asc("id")).limit(k).select("id", "amount", "z_score")
-    return ListReport(top, hits.agg(F.count(F.lit(1)).alias("n_outliers")))
+    hits = _observed(hits, totals, n_outliers=F.count(F.lit(1)))
+    return hits.orderBy(F.desc("z_score"), F.asc("id")).limit(k).select("id", "amount", "z_score")
 
 
-def spike_anomaly_report(tx: DataFrame, k: int = 100, factor=5, lookback: int = 3, unique: bool = False) -> ListReport:
-    """The ``k`` largest spikes by amount and a row with ``total`` and ``shown``."""
+def spike_anomaly_report(
+    tx: DataFrame, k: int = 100, factor=5, lookback: int = 3, unique: bool = False, totals: Observation | None = None
+) -> DataFrame:
+    """The ``k`` largest spikes by amount.  ``totals`` gets ``total`` and ``shown``."""
     hits = trailing.spikes(tx, factor, lookback, unique)
-    top = hits.orderBy(F.desc("amount"), F.asc("id")).limit(k).select(
+    n = F.count(F.lit(1))
+    hits = _observed(hits, totals, total=n, shown=F.least(n, F.lit(k).cast("bigint")))
+    return hits.orderBy(F.desc("amount"), F.asc("id")).limit(k).select(
         "id", "user_id", "amount", "avg_last_3", "transaction_date"
     )
-    total = hits.agg(F.count(F.lit(1)).alias("total"))
-    return ListReport(top, total.select("total", F.least("total", F.lit(k).cast("bigint")).alias("shown")))
 
 
 def amount_segment_report(tx: DataFrame, k: int = 3, seed: int = 1, unique: bool = False) -> DataFrame:
@@ -94,6 +98,8 @@ def ledger_dashboard_summary(
         F.avg(tax(amount, rate)).alias("avg_tax"),
         F.sum(tax(amount, rate)).alias("total_tax"),
     )
+    # Both the outlier count and the result need this row.
+    head = stage(head, "headline")
     scored = zscore.with_global_stats(sums.select("amount"), head)
     z = zscore.zscore(amount, F.col("mean"), F.col("std"))
     outliers = scored.agg(F.count_if(F.coalesce(z > F.lit(float(cutoff)), F.lit(False))).alias("n_outliers"))
@@ -105,16 +111,15 @@ def ledger_dashboard_summary(
     )
 
 
-@dataclass
-class PageView:
-    """One page of rows and a one-row frame with the page's totals and range."""
-
-    rows: DataFrame
-    info: DataFrame
-
+def ledger_page_view(
+    tx: DataFrame, page: int = 1, size: int = 25, unique: bool = False, totals: Observation | None = None
+) -> DataFrame:
+    """Rows ``(page-1)*size+1 .. page*size`` in id order.
 
-def ledger_page_view(tx: DataFrame, page: int = 1, size: int = 25, unique: bool = False) -> PageView:
-    """Rows ``(page-1)*size+1 .. page*size`` in id order, with ``total_rows``,
-    ``total_pages``, ``start_idx`` and ``end_idx``."""
+    ``totals`` gets ``total_rows``, ``total_pages``, ``start_idx`` and ``end_idx``.
+    """
     rows = paging.page_rows(tx, page, size, unique=unique).select(*LEDGER_COLUMNS)
-    return PageView(rows, paging.page_info(tx, page, size, unique=unique))
+    if totals is None:
+        return rows
+    info = paging.page_info(tx, page, size, unique=unique).first().asDict()
+    return _observed(rows, totals, **{name: F.coalesce(F.max(F.lit(v)), F.lit(v)) for name, v in info.items()})

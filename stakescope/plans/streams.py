@@ -9,12 +9,13 @@ sink.  Calling it again with the same ``work`` resumes from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stakescope.plans.jobs import LedgerIngest
 from stakescope.plans.warehouse import DEFAULT_CENTRES
+from stakescope.operators.ingest import LINE_KEY, first_arrivals
 from stakescope.operators.metrics import DEFAULT_THRESHOLD
-from stakescope.sources.tables import table_path
+from stakescope.schema import ARRIVALS_SCHEMA
+from stakescope.sources.tables import read_table, table_path
 from stakescope.staging import scratch_path
 from stakescope.streaming import ledger_streams as ls
 
@@ -80,7 +81,8 @@ def stream_zscore_alerts(spark: SparkSession, root: str, cutoff: float = 3.0, wo
         ls.ledger_stream(spark, table_path(root, "ledger")), f"{base}/state", f"{base}/alerts", cutoff
     )
     ls.run_available(writer.option("checkpointLocation", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/alerts").drop("epoch")
+    # A micro-batch run again after a crash may have written its alerts twice.
+    return spark.read.parquet(f"{base}/alerts").drop("epoch").dropDuplicates(["id"])
 
 
 def stream_ingest_ledger_inserts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -96,3 +98,25 @@ def stream_ingest_ledger_inserts(spark: SparkSession, root: str, work: str | Non
     writer = ls.ingest_writer(ls.inserts_stream(spark, table_path(root, "ledger_inserts")), job)
     ls.run_available(writer.option("checkpointLocation", f"{base}/checkpoint"))
     return job.loaded()
+
+
+def stream_ingest_late_copies(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Load a feed of three files, one after the other; the accepted lines with their ``file_no``.
+
+    Only the first arrival of a line counts: later copies, also in later files,
+    change nothing.
+    """
+    base = _work(spark, work, "late-copies")
+    job = LedgerIngest(
+        spark, [table_path(root, "ledger")], f"{base}/ledger", table_path(root, "accounts"),
+        f"{base}/registry", f"{base}/quarantine",
+    )
+    names = [f"insert_file_{n}" for n in (1, 2, 3)]
+    for name in names:
+        arriving = ls.file_stream(spark, table_path(root, name), ARRIVALS_SCHEMA)
+        writer = ls.ingest_writer(arriving, job, lambda batch: first_arrivals([batch]))
+        ls.run_available(writer.option("checkpointLocation", f"{base}/checkpoint/{name}"))
+    arrived = first_arrivals([read_table(spark, root, name) for name in names]).select(*LINE_KEY, "file_no")
+    return job.loaded().join(arrived, list(LINE_KEY)).select(
+        *LINE_KEY, "file_no", "id", "user_id", "amount", "transaction_date", "is_fraud"
+    )

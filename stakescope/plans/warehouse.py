@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.operators import accounts as acct
@@ -64,8 +64,8 @@ def zscore_outlier_count(spark: SparkSession, root: str, cutoff: float = 3.0) ->
     return zscore.zscore_outlier_count(_ledger(spark, root), cutoff)
 
 
-def zscore_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.zscore_anomaly_report(_ledger(spark, root)).rows
+def zscore_anomaly_report(spark: SparkSession, root: str, totals: Observation | None = None) -> DataFrame:
+    return reports.zscore_anomaly_report(_ledger(spark, root), totals=totals)
 
 
 def trailing_average(spark: SparkSession, root: str, lookback: int = 3) -> DataFrame:
@@ -80,8 +80,8 @@ def spike_count(spark: SparkSession, root: str) -> DataFrame:
     return trailing.spike_count(_ledger(spark, root))
 
 
-def spike_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.spike_anomaly_report(_ledger(spark, root)).rows
+def spike_anomaly_report(spark: SparkSession, root: str, totals: Observation | None = None) -> DataFrame:
+    return reports.spike_anomaly_report(_ledger(spark, root), totals=totals)
 
 
 def combined_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -141,14 +141,29 @@ def page_info(spark: SparkSession, root: str, page: int = 1, size: int = 25) ->
     return paging.page_info(_ledger(spark, root), page, size)
 
 
-def ledger_page_view(spark: SparkSession, root: str, page: int = 1, size: int = 25) -> DataFrame:
-    return reports.ledger_page_view(_ledger(spark, root), page, size).rows
+def ledger_page_view(
+    spark: SparkSession, root: str, page: int = 1, size: int = 25, totals: Observation | None = None
+) -> DataFrame:
+    return reports.ledger_page_view(_ledger(spark, root), page, size, totals=totals)
 
 
 def ledger_keyset_page(spark: SparkSession, root: str, after_id=None, size: int = 25) -> DataFrame:
     return paging.keyset_page(_ledger(spark, root), after_id, size).select(*LEDGER_COLUMNS)
 
 
+def ledger_keyset_page_after(spark: SparkSession, root: str, after_id: int | None = None, size: int = 25) -> DataFrame:
+    """The page after ``after_id``, by default after the middle one of all ids."""
+    tx = _ledger(spark, root)
+    if after_id is None:
+        total = paging.page_info(tx).first()["total_rows"]
+        after_id = paging.key_at(tx, (total + 1) // 2)
+    return paging.keyset_page(tx, after_id, size).select(*LEDGER_COLUMNS)
+
+
+def ledger_page_directory(spark: SparkSession, root: str, size: int = 25) -> DataFrame:
+    return paging.page_directory(_ledger(spark, root), size)
+
+
 def accounts_page_view(spark: SparkSession, root: str, page: int = 1, size: int = 20) -> DataFrame:
     rows = paging.page_rows(read_table(spark, root, "accounts"), page, size, unique=True)
     return rows.select(*ACCOUNTS_COLUMNS)

@@ -43,6 +43,9 @@ INSERTS_SCHEMA = T.StructType(
     ]
 )
 
+# The same lines as files that arrive one after the other.
+ARRIVALS_SCHEMA = T.StructType([T.StructField("arrival_id", T.LongType(), True), *INSERTS_SCHEMA.fields])
+
 RESETS_SCHEMA = T.StructType(
     [
         T.StructField("reset_id", T.LongType(), True),
@@ -64,6 +67,9 @@ SCHEMAS = {
     "ledger": LEDGER_SCHEMA,
     "accounts": ACCOUNTS_SCHEMA,
     "ledger_inserts": INSERTS_SCHEMA,
+    "insert_file_1": ARRIVALS_SCHEMA,
+    "insert_file_2": ARRIVALS_SCHEMA,
+    "insert_file_3": ARRIVALS_SCHEMA,
     "password_resets": RESETS_SCHEMA,
     "login_attempts": LOGINS_SCHEMA,
 }
@@ -76,6 +82,5 @@ USERNAME_MAX = 50
 PASSWORD_HASH_MAX = 100
 ROLE_MAX = 20
 
-# Column defaults of the transaction and account tables.
+# Column default of the transaction table.
 DEFAULT_IS_FRAUD = False
-DEFAULT_ROLE = "user"

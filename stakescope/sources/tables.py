@@ -58,19 +58,34 @@ def conform(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path in its terms."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system the session reaches."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return fs.exists(hpath)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the files and folders in ``path``; none if it is missing."""
+    fs, hpath = _located(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; a name that starts with ``_`` is no data to Spark's readers."""
+    fs, hpath = _located(spark, path)
+    fs.create(hpath, True).close()
+
+
 def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one declared table from a Parquet file or folder.
 
-    ``table`` names the declared layout (``ledger``, ``accounts``,
-    ``ledger_inserts``, ``password_resets`` or ``login_attempts``).
+    ``table`` names the declared layout, a key of :data:`stakescope.schema.SCHEMAS`.
     """
     if table not in SCHEMAS:
         raise KeyError(f"unknown table {table!r}; known: {sorted(SCHEMAS)}")

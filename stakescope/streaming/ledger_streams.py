@@ -258,12 +258,14 @@ def file_sink_writer(df: DataFrame, path: str):
     return df.writeStream.format("parquet").option("path", path)
 
 
-def ingest_writer(stream: DataFrame, job) -> object:
+def ingest_writer(stream: DataFrame, job, prepare=lambda batch: batch) -> object:
     """A stream writer loading each micro-batch of insert lines with ``job``.
 
+    ``prepare`` may first choose among a micro-batch's copies of a line.
+
     ``job`` is a :class:`stakescope.plans.jobs.LedgerIngest`; its registry of
     processed lines makes a replayed micro-batch append nothing twice.
     """
     def step(batch: DataFrame, epoch_id: int) -> None:
-        job.run(batch)
+        job.run(prepare(batch))
     return stream.writeStream.foreachBatch(step)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("ledger", "accounts", "ledger_inserts", "password_resets", "login_attempts")
+TABLES = ("ledger", "accounts", "ledger_inserts", "password_resets", "login_attempts", "insert_file_1", "insert_file_2", "insert_file_3")
 
 
 def duck_rows(root: str, sql: str):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from frames import amounts_ledger, ledger, T0
@@ -100,7 +101,13 @@ def test_copies_count_once(spark):
 
 def test_reports_keep_totals_before_limits(spark):
     tx = amounts_ledger(spark, [1, 1, 1, 100] * 120)
-    report = reports.spike_anomaly_report(tx, k=100)
-    total = report.total.first()
-    assert (total.total, total.shown) == (120, 100)
-    assert report.rows.count() == 100
+    totals = Observation()
+    assert len(reports.spike_anomaly_report(tx, k=100, totals=totals).collect()) == 100
+    assert totals.get == {"total": 120, "shown": 100}
+
+
+def test_outlier_report_counts_before_its_limit(spark, data_dir):
+    totals = Observation()
+    tx = spark.read.parquet(f"{data_dir}/sf0.01/ledger.parquet")
+    assert len(reports.zscore_anomaly_report(tx, k=10, totals=totals).collect()) == 10
+    assert totals.get["n_outliers"] == zscore.zscore_outlier_count(tx).first()[0] > 10

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from frames import amounts_ledger, ledger, T0
@@ -70,7 +71,20 @@ def test_pages_cover_the_table_once(spark):
 def test_page_view_reports_its_range(spark):
     from stakescope.plans import reports
 
-    view = reports.ledger_page_view(amounts_ledger(spark, [1] * 53), page=3, size=25)
-    assert [r.id for r in view.rows.collect()] == [51, 52, 53]
-    info = view.info.first()
-    assert (info.total_rows, info.total_pages, info.start_idx, info.end_idx) == (53, 3, 51, 53)
+    totals = Observation()
+    page = reports.ledger_page_view(amounts_ledger(spark, [1] * 53), page=3, size=25, totals=totals)
+    assert [r.id for r in page.collect()] == [51, 52, 53]
+    assert totals.get == {"total_rows": 53, "total_pages": 3, "start_idx": 51, "end_idx": 53}
+
+
+def test_sparse_keys_are_paged_and_found_by_position(spark):
+    # Made-up ids with gaps far wider than a page.
+    ids = [-5, 0, 3, 10**6, 10**6 + 1, 10**12, 9 * 10**15]
+    tx = spark.createDataFrame([(i,) for i in ids * 2], "id long")
+    assert [paging.key_at(tx, n + 1) for n in range(8)] == [*ids, None]
+    assert [r.id for r in paging.keyset_page(tx, 3, 3).collect()] == ids[3:6]
+    assert [r.id for r in paging.page_rows(tx, 3, 3).collect()] == ids[6:]
+    assert paging.keyset_page(tx, ids[-1], 3).count() == 0
+    assert paging.page_rows(tx.limit(0), 2, 3).count() == 0
+    pages = paging.page_directory(tx, 3).orderBy("page").collect()
+    assert [tuple(p) for p in pages] == [(1, None, -5, 3, 3), (2, 3, 10**6, 10**12, 3), (3, 10**12, ids[-1], ids[-1], 1)]

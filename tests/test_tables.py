@@ -86,7 +86,9 @@ def _feed(spark):
 def test_ingest_ids_defaults_and_quarantine(spark):
     acc = accounts(spark, [(1, "a", "h", "user"), (2, "b", "h", "user")])
     led = ledger(spark, [(41, 1, 1, T0, False)])
-    got = sorted(tuple(r) for r in ingest.accepted_rows(_feed(spark), acc, led).drop("received_at").collect())
+    checked = ingest.validate_lines(ingest.distinct_lines(_feed(spark)), acc)
+    rows = ingest.accepted_rows(checked, ingest.largest_id(led)).drop("amount_text", "received_at")
+    got = sorted(tuple(r) for r in rows.collect())
     assert got == [
         (1, 1, 42, 1, Decimal("10.00"), T0, False),
         (2, 1, 43, None, None, T0 - dt.timedelta(days=3), False),
@@ -110,23 +112,33 @@ def test_ingest_job_is_exactly_once(spark, work):
     assert spark.read.parquet(f"{work}/quarantine").count() == 2
 
 
-def test_ingest_resumes_a_run_that_stopped_before_the_ledger(spark, work):
-    from stakescope.plans.jobs import LedgerIngest, read_ledger_store
+@pytest.mark.parametrize("stop_at", ["ledger", "quarantine", "marker"])
+def test_ingest_resumes_a_run_that_stopped(spark, work, monkeypatch, stop_at):
+    from stakescope.plans import jobs
 
-    base = f"{work}/base"
+    base, acc_path = f"{work}/base", f"{work}/accounts"
     ledger(spark, [(41, 1, 1, T0, False)]).write.parquet(base)
-    acc_path = f"{work}/accounts"
     accounts(spark, [(1, "a", "h", "user")]).write.parquet(acc_path)
-    job = LedgerIngest(spark, [base], f"{work}/ledger", acc_path, f"{work}/registry", f"{work}/quarantine")
-    # A run that registered its lines but died before appending them.
-    registered = ingest.accepted_rows(_feed(spark), spark.read.parquet(acc_path), spark.read.parquet(base))
-    registered.select(
-        *ingest.LINE_KEY, "id", "user_id", "amount", "transaction_date", "is_fraud",
-        F.lit(None).cast("string").alias("amount_text"), "received_at", F.lit(None).cast("string").alias("reason"),
-    ).write.parquet(f"{work}/registry/run=crashed")
-    job.run(_feed(spark))
-    store = read_ledger_store(spark, [base, f"{work}/ledger"])
+    job = jobs.LedgerIngest(spark, [base], f"{work}/ledger", acc_path, f"{work}/registry", f"{work}/quarantine")
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        if stop_at == "quarantine":
+            job.quarantine = "nowhere://quarantine"
+        else:
+            patch.setattr(jobs, "append_parquet" if stop_at == "ledger" else "write_marker", stop)
+        with pytest.raises(Exception):
+            job.run(_feed(spark))
+    job.quarantine = f"{work}/quarantine"
+    assert job.run(_feed(spark)).count() == 0
+    store = jobs.read_ledger_store(spark, [base, f"{work}/ledger"])
     assert sorted(r.id for r in store.collect()) == [41, 42, 43]
+    assert spark.read.parquet(f"{work}/quarantine").count() == 2
+    # Finished runs are not looked at again.
+    monkeypatch.setattr(job, "_write", stop)
+    job._resume()
 
 
 def test_generator_is_reproducible_and_uniform(spark):
