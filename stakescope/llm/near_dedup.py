@@ -6,11 +6,20 @@ an order that is fixed for each bin, so that two sets borrow alike.  Bands of
 bins are bucket keys.
 
 Within a bucket every document is compared only with the bucket's smallest
-document, which keeps the comparisons in proportion to the documents.  Such
-stars can miss a link between two documents that are both unlike the centre.
-So once the links found have made groups, buckets that still hold documents of
-several groups compare those outside the bucket's largest group with the rest.
-Every link is confirmed on the full sets.
+document, its centre, which keeps the comparisons in proportion to the documents.
+Such stars can miss a link between two documents that are both unlike the centre.
+So once the links found have made groups, the documents around a centre that are
+still of several groups are described by their differences from a reference set,
+the shingles that most of a few of them hold:
+
+* Two documents whose differences are few enough in sum are both linked to the
+  document nearest to the reference, whatever they are, so one more star finds them.
+* Any other link needs a number of common differences.  Sorted alike, the shorter
+  beginnings of both lists then have one in common, and only such documents meet.
+  Documents that were each edited in their own way don't.
+
+The choice of the reference changes only how many documents meet.  Every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakescope.llm.components import connected_components
@@ -30,6 +39,8 @@ BINS, ROWS = 128, 4
 # Where an empty bin looks for a value: the other bins in an order of its own.
 BORROW = np.argsort(mixed(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 SKETCH_DDL = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+# Documents that choose a reference set.
+VOTERS = 9
 # Bands that a pair must share; even pairs at a similarity of 0.8 have fewer once in a million.
 LEAST_BANDS = 2
 
@@ -115,7 +126,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     texts = stage(texts, "texts")
     links = stage(confirmed(stars, texts, words, percent), "stars")
-    links = links.union(confirmed(_unlike(buckets, connected_components(links)), texts, words, percent))
+    links = links.union(confirmed(_missed(buckets, connected_components(links), texts, words, percent), texts, words, percent))
 
     groups = connected_components(links).select(F.col("node").alias("rep"), F.col("parent").alias("group"))
     named = sets.join(groups, "rep", "left").select("set_a", "set_b", "n_shingles", F.coalesce("group", "rep").alias("group"))
@@ -124,13 +135,72 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return found.select("doc_id", "n_shingles", group.alias("component_id"), (F.col("doc_id") == group).alias("kept"))
 
 
-def _unlike(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of different groups that share enough buckets, one of them outside a bucket's largest group."""
-    labelled = buckets.join(groups.toDF("rep", "parent"), "rep", "left").select("band", "rep", F.coalesce("parent", "rep").alias("group"))
-    sizes = labelled.groupBy("band", "group").agg(F.count("*").alias("n"))
-    mixed_up = sizes.groupBy("band").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
-    open_rows = labelled.join(mixed_up.select("band", F.col("top.group").alias("main")), "band")
-    outside = open_rows.where("group <> main").select("band", F.col("rep").alias("a"), F.col("group").alias("group_a"))
-    others = open_rows.select("band", F.col("rep").alias("b"), F.col("group").alias("group_b"), "main")
-    pairs = outside.join(others, "band").where("group_a <> group_b and (a > b or group_b = main)")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_BANDS).select("a", "b")
+def references(voters: DataFrame, words: int) -> DataFrame:
+    """For each ``centre``, the shingles that more than half of its ``texts`` hold."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common = []
+            for row in column(batch, "texts"):
+                held, times = np.unique(np.concatenate(list(shingle_sets(row.values, words))), return_counts=True)
+                common.append(held[2 * times > len(row)].view(np.int64))
+            yield pa.RecordBatch.from_arrays([column(batch, "centre"), pa.array(common, pa.list_(pa.int64()))], ["centre", "common"])
+
+    return voters.mapInArrow(work, "centre long, common array<long>")
+
+
+def differences(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """How the ``text`` of each row differs from the ``common`` shingles.
+
+    ``apart`` lists the text's own shingles, then those it lacks, each in rising
+    order.  ``far`` is negative for texts near the reference: a pair is surely
+    linked if it has no more than ``(100 - percent) / (100 + percent)`` differences
+    for each shingle, that is if the sum of both ``far`` is not above 0.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart, far = [], []
+            for own, row in zip(shingle_sets(column(batch, "text"), words), column(batch, "common")):
+                common = row.values.to_numpy(zero_copy_only=False).view(np.uint64)
+                lists = [np.setdiff1d(x, y, assume_unique=True) for x, y in ((own, common), (common, own))]
+                apart.append(np.concatenate(lists).view(np.int64))
+                far.append((100 + percent) * len(apart[-1]) - (100 - percent) * len(own))
+            kept = [column(batch, c) for c in ("centre", "rep", "group")]
+            yield pa.RecordBatch.from_arrays(
+                [*kept, pa.array(far, pa.int64()), pa.array(apart, pa.list_(pa.int64()))], ["centre", "rep", "group", "far", "apart"]
+            )
+
+    return rows.select("centre", "rep", "group", "text", "common").mapInArrow(
+        work, "centre long, rep long, group long, far long, apart array<long>"
+    )
+
+
+def _missed(buckets: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different groups around one centre that may be linked."""
+    around = buckets.select("centre", "rep").distinct().join(groups.toDF("rep", "parent"), "rep", "left")
+    around = around.select("centre", "rep", F.coalesce("parent", "rep").alias("group"))
+    several = around.groupBy("centre").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    around = stage(around.join(several.select("centre"), "centre", "left_semi"), "around")
+
+    texts = texts.toDF("rep", "text")
+    voters = around.groupBy("centre", F.pmod(F.xxhash64("rep"), F.lit(VOTERS)).alias("seat")).agg(F.min("rep").alias("rep"))
+    common = references(voters.join(texts, "rep").groupBy("centre").agg(F.collect_list("text").alias("texts")), words)
+    apart = stage(differences(around.join(common, "centre").join(texts, "rep"), words, percent), "differences")
+
+    nearest = apart.groupBy("centre").agg(F.min(F.struct("far", "rep", "group")).alias("m"))
+    rows = apart.join(nearest, "centre").withColumn("sure", F.col("far") + F.col("m.far") <= 0)
+    stars = rows.where("sure and group <> m.group").select(F.col("rep").alias("a"), F.col("m.rep").alias("b"))
+
+    def beginnings(side: DataFrame, far_sum: Column) -> DataFrame:
+        """The differences of which a partner has one, if both are ``far_sum`` from the reference."""
+        shared = F.greatest(F.lit(1), F.ceil(far_sum / F.lit(2 * (100 + percent)))).cast("int")
+        length = F.greatest(F.lit(0), F.size("apart") - shared + 1)
+        return side.select("centre", "rep", "group", "far", F.explode(F.slice("apart", F.lit(1), length)).alias("difference"))
+
+    # Of a pair, the one farther from the reference is never sure to be linked to the nearest.
+    far = beginnings(rows.where("not sure"), F.col("far") + F.col("m.far"))
+    near = beginnings(rows, F.when(F.col("sure"), F.col("far") - F.col("m.far")).otherwise(2 * F.col("far")))
+    far, near = far.toDF("centre", "a", "group_a", "far_a", "difference"), near.toDF("centre", "b", "group_b", "far_b", "difference")
+    met = far.join(near, ["centre", "difference"]).where("group_a <> group_b and (far_a > far_b or far_a = far_b and a > b)")
+    return stars.union(met.select("a", "b")).distinct()

@@ -83,6 +83,27 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_links_between_edited_copies_of_one_text(spark):
+    # Made-up copies with 2 to 14 words replaced; some are edited again from another copy.
+    source, base = random.Random(5), prose(8, 200)
+    copies = []
+    for i in range(240):
+        words = list(copies[source.randrange(i)] if i % 6 == 5 else base)
+        for k in range(source.choice([2, 4, 8, 11, 14]) if i % 6 < 5 else 3):
+            words[source.randrange(200)] = f"w{i}x{k}"
+        copies.append(words)
+    sets = [{tuple(w[i : i + 3]) for i in range(198)} for w in copies]
+    group = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(w), "s") for i, w in enumerate(copies)], DOCS)
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs, words=3, percent=85).collect()}
+    assert 20 < len(set(group)) < 220
+    assert [found[i] for i in range(len(sets))] == group
+
+
 def test_scores_of_single_words_and_of_copies(docs, texts, empty):
     train = Counter(t for i, x in enumerate(texts) if zlib.crc32(str(i).encode()) % 10 for t in [*words_of(x, lower=True), "end"])
     total = sum(train.values())
