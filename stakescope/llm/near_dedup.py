@@ -6,11 +6,20 @@ an order that is fixed for each bin, so that two sets borrow alike.  Bands of
 bins are bucket keys.
 
 Within a bucket every document is compared only with the bucket's smallest
-document, which keeps the comparisons in proportion to the documents.  Such
-stars can miss a link between two documents that are both unlike the centre.
-So once the links found have made groups, buckets that still hold documents of
-several groups compare those outside the bucket's largest group with the rest.
-Every link is confirmed on the full sets.
+document, its centre, which keeps the comparisons in proportion to the documents.
+Such stars can miss a link between two documents that are both unlike the centre.
+So once the links found have made groups, the documents around a centre that are
+still of several groups are described by what they add to a reference set, the
+shingles that most of a few of them hold, and by what they lack of it:
+
+* Documents near enough to the reference are all linked to the nearest one, so
+  one more star joins them.
+* A link to any other document needs a common addition or, if there is none, that
+  one of the two lacks little else than the other.  Only documents that share such
+  a shingle meet, so copies that were each edited in their own way don't.
+
+The choice of the reference changes only how many documents meet.  Every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakescope.llm.components import connected_components
@@ -32,6 +41,9 @@ BORROW = np.argsort(mixed(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS,
 SKETCH_DDL = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 # Bands that a pair must share; even pairs at a similarity of 0.8 have fewer once in a million.
 LEAST_BANDS = 2
+# Documents that choose a reference set.
+VOTERS = 33
+OFFSETS_DDL = "centre long, rep long, group long, budget long, far long, n_lacked long, added array<long>, lacked array<long>"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -115,7 +127,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     texts = stage(texts, "texts")
     links = stage(confirmed(stars, texts, words, percent), "stars")
-    links = links.union(confirmed(_unlike(buckets, connected_components(links)), texts, words, percent))
+    missed = _missed(buckets, connected_components(links), texts, words, percent)
+    links = links.union(confirmed(missed, texts, words, percent))
 
     groups = connected_components(links).select(F.col("node").alias("rep"), F.col("parent").alias("group"))
     named = sets.join(groups, "rep", "left").select("set_a", "set_b", "n_shingles", F.coalesce("group", "rep").alias("group"))
@@ -124,13 +137,80 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return found.select("doc_id", "n_shingles", group.alias("component_id"), (F.col("doc_id") == group).alias("kept"))
 
 
-def _unlike(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of different groups that share enough buckets, one of them outside a bucket's largest group."""
-    labelled = buckets.join(groups.toDF("rep", "parent"), "rep", "left").select("band", "rep", F.coalesce("parent", "rep").alias("group"))
-    sizes = labelled.groupBy("band", "group").agg(F.count("*").alias("n"))
-    mixed_up = sizes.groupBy("band").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
-    open_rows = labelled.join(mixed_up.select("band", F.col("top.group").alias("main")), "band")
-    outside = open_rows.where("group <> main").select("band", F.col("rep").alias("a"), F.col("group").alias("group_a"))
-    others = open_rows.select("band", F.col("rep").alias("b"), F.col("group").alias("group_b"), "main")
-    pairs = outside.join(others, "band").where("group_a <> group_b and (a > b or group_b = main)")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_BANDS).select("a", "b")
+def references(voters: DataFrame, words: int) -> DataFrame:
+    """For each ``centre``, the shingles that most of its ``texts`` hold (``common``) and those of at least two others (``known``)."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common, known = [], []
+            for row in column(batch, "texts"):
+                held, times = np.unique(np.concatenate(list(shingle_sets(row.values, words))), return_counts=True)
+                common.append(held[2 * times > len(row)].view(np.int64))
+                known.append(held[(times > 1) & (2 * times <= len(row))].view(np.int64))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (common, known)]
+            yield pa.RecordBatch.from_arrays([column(batch, "centre"), *lists], ["centre", "common", "known"])
+
+    return voters.mapInArrow(work, "centre long, common array<long>, known array<long>")
+
+
+def offsets(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """What each row's ``text`` adds to the ``common`` shingles and lacks of them.
+
+    Two texts without a common addition are linked exactly if the number of
+    shingles that both lack is at least ``(far + far - budget) / (100 + percent)``.
+    Of its additions, a linked text can miss only so many; ``added`` holds one more,
+    ``known`` ones last, since many texts may have them.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for own, *lists in zip(shingle_sets(column(batch, "text"), words), column(batch, "common"), column(batch, "known")):
+                common, known = (x.values.to_numpy(zero_copy_only=False).view(np.uint64) for x in lists)
+                added, lacked = np.setdiff1d(own, common, assume_unique=True), np.setdiff1d(common, own, assume_unique=True)
+                far = percent * len(added) + 100 * len(lacked)
+                begun = added[np.argsort(np.isin(added, known), kind="stable")][: (100 - percent) * len(own) // 100 + 1]
+                found.append(((100 - percent) * len(common), far, len(lacked), begun.view(np.int64), lacked.view(np.int64)))
+            kinds = [*[pa.int64()] * 3, *[pa.list_(pa.int64())] * 2]
+            told = [pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)]
+            names = ["centre", "rep", "group"]
+            yield pa.RecordBatch.from_arrays(
+                [*(column(batch, c) for c in names), *told], [*names, "budget", "far", "n_lacked", "added", "lacked"]
+            )
+
+    return rows.select("centre", "rep", "group", "text", "common", "known").mapInArrow(work, OFFSETS_DDL)
+
+
+def _missed(buckets: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different groups around one centre that may be linked."""
+    around = buckets.select("centre", "rep").distinct().join(groups.toDF("rep", "parent"), "rep", "left")
+    around = around.select("centre", "rep", F.coalesce("parent", "rep").alias("group"))
+    several = around.groupBy("centre").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    around = stage(around.join(several.select("centre"), "centre", "left_semi"), "around")
+
+    texts = texts.toDF("rep", "text")
+    voters = around.groupBy("centre", F.pmod(F.xxhash64("rep"), F.lit(VOTERS)).alias("seat")).agg(F.min("rep").alias("rep"))
+    common = stage(references(voters.join(texts, "rep").groupBy("centre").agg(F.collect_list("text").alias("texts")), words), "references")
+    placed = stage(offsets(around.join(common, "centre").join(texts, "rep"), words, percent), "offsets")
+
+    nearest = placed.groupBy("centre").agg(F.min(F.struct("far", "rep", "group")).alias("nearest"))
+    placed = placed.join(nearest, "centre").withColumn("sure", F.col("far") + F.col("nearest.far") <= F.col("budget"))
+    stars = placed.where("sure and group <> nearest.group").select(F.col("rep").alias("a"), F.col("nearest.rep").alias("b"))
+    # Two sure documents are in one group by now, so one of any other pair is not sure.
+    unsure = placed.where("not sure")
+    placed = placed.join(unsure.groupBy("centre").agg(F.min("far").alias("least_far")), "centre")
+
+    def lacked(partner_far: Column) -> Column:
+        """As many of the lacked shingles as must hold a common one, if the partner is at least so far."""
+        both = F.ceil((F.col("far") + partner_far - F.col("budget")) / (100 + percent))
+        return F.slice("lacked", F.lit(1), F.greatest(F.lit(0), F.col("n_lacked") - both + 1).cast("int"))
+
+    def meet(left: Column, right: Column, possible: str) -> DataFrame:
+        a = unsure.select("centre", F.explode(left).alias("shingle"), *(F.col(c).alias(f"{c}_a") for c in ("rep", "group", "far", "n_lacked")))
+        b = placed.select("centre", F.explode(right).alias("shingle"), "rep", "group", "far", "n_lacked", "budget", "sure")
+        met = a.join(b, ["centre", "shingle"]).where("group_a <> group and (sure or rep_a > rep)").where(possible)
+        return met.select(F.col("rep_a").alias("a"), F.col("rep").alias("b"))
+
+    added = meet(F.col("added"), F.col("added"), "true")
+    enough = f"far_a + far - budget <= {100 + percent} * least(n_lacked_a, n_lacked)"
+    return stars.union(added).union(meet(lacked(F.col("nearest.far")), lacked(F.col("least_far")), enough)).distinct()
