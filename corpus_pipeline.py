@@ -21,10 +21,34 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.good_documents(docs)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a number of their own as ``doc_id`` and their id as ``own_id``.
+
+    Ids may be missing or shared, so results find their way back to a row by its
+    number.  The numbers are written down, since another run may deal them anew.
+    """
+    own = docs.withColumnRenamed("doc_id", "own_id")
+    return stage(own.withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+
+
+def with_own_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Numbered rows with their ids back in place and only ``columns``."""
+    return rows.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(columns)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows that share an id are compared by their texts like any others.  Rows
+    without an id are compared with nothing and stay, as do texts without words.
+    """
+    rows = numbered(docs)
+    groups = near_dedup.near_duplicates(rows.where("own_id is not null")).select("doc_id", "component_id")
+    # The text settles which of several rows with the smallest id stays.
+    ids = rows.select("doc_id", "own_id", F.xxhash64("text").alias("digest"))
+    first = ids.join(groups, "doc_id").groupBy("component_id").agg(F.min(F.struct("own_id", "digest", "doc_id")).alias("first"))
+    kept = first.select("first.doc_id").union(rows.where("own_id is null").select("doc_id"))
+    return with_own_ids(rows.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +57,19 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts without such passages stay as they are.  Documents of which nothing is
     left go.
     """
-    cut = substring_dedup.remove_repeats(docs, window=50).where("n_removed > 0").select("doc_id", "kept")
-    joined = docs.join(cut, "doc_id", "left").where("kept is null or kept <> ''")
-    text = F.coalesce("kept", "text")
-    changed = {"text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept"))}
-    return joined.select([changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    rows = numbered(docs)
+    cut = substring_dedup.remove_repeats(rows, window=50).where("n_removed > 0").select("doc_id", "kept")
+    joined = rows.join(cut, "doc_id", "left").where("kept is null or kept <> ''")
+    changed = {"text": F.coalesce("kept", "text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept"))
+    return with_own_ids(joined.withColumns(changed), docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return decontaminate.clean_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    clean = decontaminate.clean_documents(numbered(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return with_own_ids(clean, docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
