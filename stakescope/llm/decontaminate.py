@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from stakescope.staging import stage
 
-# Positions that each mask looks at.
-MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 6, 7))
-SPAN = 8
+# Positions that each mask looks at.  However a fifth of the words in a window of 8 to 13 is replaced, one mask
+# fits between the replacements; two masks of five words can't achieve that.
+MASKS = ((0, 1, 2, 5, 6), (0, 1, 3, 5, 7), (0, 3, 4, 6, 7))
+# Passages with fewer words match nothing.
+LEAST_WORDS = 8
 # Seeds of a benchmark up to this number (16 bytes each) go to every executor; more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 
@@ -29,11 +31,14 @@ def normal_words(text: Column) -> Column:
 def seeds(texts: DataFrame, key: str, place: str) -> DataFrame:
     """``seed, key, place``: every masked hash with the position where its mask begins."""
     hashed = texts.select(key, F.transform(normal_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    hashed = hashed.withColumn("n", F.size("words") - SPAN + 1)
+    shortest = min(mask[-1] for mask in MASKS)
+    hashed = hashed.withColumn("n", F.size("words") - shortest)
 
     def masked(number: int, mask: tuple[int, ...]) -> Column:
         starts = F.sequence(F.lit(0), F.col("n") - 1)
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *(F.get("words", i + F.lit(at)) for at in mask)))
+        # Where a longer mask would pass the last word there is no seed.
+        fits = F.col("n") - (mask[-1] - shortest)
+        return F.transform(starts, lambda i: F.when(i < fits, F.xxhash64(F.lit(number), *(F.get("words", i + F.lit(at)) for at in mask))))
 
     masks = F.when(F.col("n") > 0, F.concat(*(masked(k, m) for k, m in enumerate(MASKS))))
     # The outer form keeps Spark from testing for empty arrays first, which would hash every word again for each seed.
@@ -50,9 +55,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 13, per
     columns are ignored.  Returns one row per document and passage: ``doc_id,
     item_id, start`` (the word where the passage would begin) and ``n_equal``,
     its equal words.  Null texts and passages under eight words match nothing.
-    Repeated rows count once.
+    Repeated rows count once.  With a longer ``window`` or a lower ``percent``
+    than the defaults, the replaced words can lie so that no seed is left, and
+    such a passage can be missed.
     """
-    items = benchmark.select("item_id", "text").distinct()
+    items = benchmark.select("item_id", "text").distinct().where(F.size(normal_words(F.col("text"))) >= LEAST_WORDS)
     wanted = stage(seeds(items, "item_id", "item_at").where("seed is not null").distinct(), "benchmark-seeds")
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)

@@ -129,6 +129,21 @@ def test_leaks_survive_replaced_words_and_case(spark, docs, empty):
     assert decontaminate.benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_leaks_are_found_wherever_a_fifth_of_the_words_is_replaced(spark):
+    # Made-up passages of 8 to 13 words, with every choice of replaced words that leaves 80 percent.
+    passages, docs = {n: [f"p{n}w{k}" for k in range(n)] for n in range(8, 14)}, []
+    for n, words in passages.items():
+        for gone in combinations(range(n), n - -(-n * 80 // 100)):
+            changed = ["other" if k in gone else w for k, w in enumerate(words)]
+            left = [k for k in range(n) if k not in gone]
+            # Once between other words, once in a document that begins and ends with words of the passage.
+            for text in (["a", "b", *changed, "c", "d"], changed[left[0] : left[-1] + 1]):
+                docs.append((len(docs), " ".join(text), str(n)))
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in passages.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_leaks(spark.createDataFrame(docs, DOCS), benchmark).collect()}
+    assert found == {(i, int(n)) for i, _, n in docs}
+
+
 def test_quality_measures_and_verdict(docs, texts, empty):
     found = {r["doc_id"]: r for r in quality.judge_quality(docs, measures=quality.MEASURES).collect()}
     for i, text in enumerate(texts):
