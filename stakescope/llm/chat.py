@@ -3,8 +3,9 @@
 Chat data arrives as rows of messages, as lists of messages, as instruction and
 output, or as prompt and response.  The *fingerprint* of a record is a hash of
 the paths of all its nested fields; it selects a declarative mapping that says
-which fields hold the turns.  So a record's layout is recognised by its schema,
-not guessed from its contents.
+which fields hold the turns.  A record with further or missing fields gets the
+mapping that shares most fields with it.  So a record's layout is recognised by
+its schema, not guessed from its contents.
 """
 
 from __future__ import annotations
@@ -78,13 +79,27 @@ def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
+def closest_layout(paths: set[str], layouts: tuple[Layout, ...]) -> Layout | None:
+    """The layout that shares most paths with a record and, of several, lacks the fewest.
+
+    None if no layout shares any, or if those that do expect a text where the
+    record has nested fields, or the other way round.
+    """
+
+    def within(a: str, b: str) -> bool:
+        return a.startswith((b + ".", b + "["))
+
+    fitting = [x for x in layouts if not paths.isdisjoint(x.paths) and not any(within(p, u) or within(u, p) for p in paths for u in x.paths)]
+    return max(fitting, key=lambda x: (len(paths.intersection(x.paths)), -len(x.paths)), default=None)
+
+
 def canonical_turns(record: dict, layout: Layout) -> list[tuple[str, str]]:
-    """``(role, text)`` of every turn; nulls are empty strings."""
+    """``(role, text)`` of every turn; nulls and missing fields are empty strings."""
     if layout.turns:
-        found = [(role, record[field]) for role, field in layout.turns]
+        found = [(role, record.get(field)) for role, field in layout.turns]
     else:
-        found = [(m[layout.role], m[layout.text]) for m in (record[layout.each] if layout.each else [record])]
-    return [(ROLES.get(r, r) if r else "", "" if t is None else str(t)) for r, t in found]
+        found = [(m.get(layout.role), m.get(layout.text)) for m in (record[layout.each] if layout.each else [record])]
+    return [(ROLES.get(r, r) if r else "", "" if t in (None, [], {}) else str(t)) for r, t in found]
 
 
 def escape(text: str) -> str:
@@ -119,8 +134,9 @@ def format_records(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) ->
     ``records`` has ``conv_id``, ``turn`` (the record's place in its
     conversation) and ``record``, a JSON object; other columns are ignored.  A
     conversation's text is that of its rows in order of ``turn``, so one of any
-    length never has to fit a single task.  A record whose fingerprint no layout
-    has, or that is null or no object, keeps its row with null results.
+    length never has to fit a single task.  Fields that a layout doesn't use are
+    ignored, and missing ones are empty.  A record that no layout fits, or that is
+    null or no object, keeps its row with null results.
     """
     known = {fingerprint(x.paths): x for x in layouts}
 
@@ -129,7 +145,8 @@ def format_records(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) ->
             rows = []
             for text in column(batch, "record").to_pylist():
                 record = json.loads(text or "null")
-                layout = known.get(fingerprint(field_paths(record))) if isinstance(record, dict) else None
+                paths = field_paths(record) if isinstance(record, dict) else set()
+                layout = known.get(fingerprint(paths)) or closest_layout(paths, layouts)
                 rows.append((layout.name, *format_turns(canonical_turns(record, layout))) if layout else (None, None, None))
             made = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(FORMATTED)[2:])] if rows else [pa.array([], f.type) for f in list(FORMATTED)[2:]]
             yield pa.RecordBatch.from_arrays([column(batch, "conv_id"), column(batch, "turn"), *made], schema=FORMATTED)

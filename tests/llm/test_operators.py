@@ -266,6 +266,21 @@ def test_chat_layouts_become_the_same_turns(spark):
     assert [r["layout"] for r in found[4:]] == [None, None]
 
 
+def test_chat_records_with_further_and_missing_fields(spark):
+    # Made-up turns.
+    cases = [
+        ('{"id": 7, "conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b", "score": 1}]}', [("user", "a"), ("assistant", "b")]),
+        ('{"messages": [{"role": "user", "content": "a"}, {"role": "assistant"}]}', [("user", "a"), ("assistant", "")]),
+        ('{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": null, "calls": [{"id": 1}]}]}', [("user", "a"), ("assistant", "")]),
+        ('{"prompt": "a", "response": "b", "text": "c"}', [("user", "a"), ("assistant", "b")]),
+        ('{"instruction": "a", "input": "b", "tags": ["x"]}', [("user", "a"), ("user", "b"), ("assistant", "")]),
+        ('{"messages": [{"role": "user", "content": [{"type": "image"}]}]}', []), ('{"messages": ["a"], "id": 1}', []), ('{"messages": []}', []),
+    ]
+    rows = spark.createDataFrame([(i, 0, record) for i, (record, _) in enumerate(cases)], "conv_id long, turn long, record string")
+    found = chat.format_records(rows).orderBy("conv_id").collect()
+    assert [chat.parse_turns(r["formatted"] or "") for r in found] == [turns for _, turns in cases]
+
+
 def test_conversation_digests_read_turns_in_order(spark):
     messages = [(1, 1, "assistant", "hé"), (1, 0, "user", None), (2, 0, None, "x"), (1, 2, "assistant", "b")]
     frame = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string")
