@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.llm import (
-    decontaminate, language_model, near_dedup, packing, quality, substring_dedup, token_store, url_filter, warc,
+    decontaminate, language_model, near_dedup, packing, periodic, quality, simhash, substring_dedup, token_store, url_filter, warc,
 )
 from stakescope.llm.tokens import tokenizer_path
 from stakescope.staging import scratch_path
@@ -88,3 +88,32 @@ def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near duplicates, by shingles of three words and a similarity of 0.85."""
     return near_dedup.near_duplicates(_table(spark, root, "documents"), words=3, percent=85)
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of those that differ in at most 4 bits."""
+    found = simhash.near_duplicates(_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every text the number of its runs, the one with the most periods, and digests.
+
+    ``runs_sha256`` is over a line ``start,length,period`` for each run,
+    ``collapsed_sha256`` over the text with one period left of each.
+    """
+    # Fractions are compared without rounding.
+    ahead = lambda a, b: a["length"] * b["period"] - b["length"] * a["period"]
+    strongest = F.get(
+        F.array_sort(
+            "runs",
+            lambda a, b: F.when(ahead(a, b) != 0, -F.signum(ahead(a, b))).otherwise(F.signum((a["start"] - b["start"]).cast("double"))).cast("int"),
+        ), F.lit(0),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic.collapse_runs(docs).withColumn("best", strongest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *(F.col(f"best.{c}").alias(c) for c in ("start", "length", "period")),
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
