@@ -43,10 +43,11 @@ def password_reset_merge(accounts: DataFrame, resets: DataFrame) -> DataFrame:
     """Every account, with the hash of its latest matching reset applied.
 
     Unmatched accounts keep their hash; resets for no account change
-    nothing; applying the same resets again gives the same table.
+    nothing; applying the same resets again gives the same table.  Accounts
+    without a username match nothing and skip the join.
     """
     latest = latest_resets(resets).where(F.col("username").isNotNull())
-    merged = accounts.join(latest, "username", "left")
+    merged = hot_key_join(accounts, latest, "username", "left")
     return merged.select(
         "id", "username",
         F.coalesce(F.col("new_hash"), F.col("password_hash")).alias("password_hash"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import amount_above, tax
@@ -72,6 +72,41 @@ def user_volatility(tx: DataFrame, unique: bool = False) -> DataFrame:
     )
 
 
+def _variance_order(sums: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``sums`` with its columns ``n``, ``total`` and ``squares`` turned into an exact order by falling variance.
+
+    The variance ``(n * squares - total ** 2) / (n * (n - 1))`` of whole numbers is
+    written out as a whole part and 36 decimal places by long division, so equal
+    variances have equal digits.  Sums are first moved near zero, which leaves the
+    variance as it is; then no step needs over 38 digits up to 10^16 amounts.
+    """
+    whole = "decimal(38,0)"
+    centre = F.round(F.try_divide("total", "n")).cast("decimal(12,0)")
+    near = sums.withColumn("centre", centre).withColumns({
+        "total": (F.col("total") - F.col("n") * F.col("centre")).cast(whole),
+        "squares": (F.col("squares") - F.col("centre") * (2 * F.col("total") - F.col("n") * F.col("centre"))).cast(whole),
+        "fewer": F.when(F.col("n") > 1, F.col("n") - 1).cast("decimal(18,0)"),
+    })
+    rest = F.col("squares") % F.col("fewer")
+    digits = near.withColumns({
+        "whole": ((F.col("squares") - rest) / F.col("fewer")).cast(whole),
+        "below": (F.col("n") * F.col("fewer")).cast(whole),
+        "above": (F.col("n") * rest - F.col("total") * F.col("total")).cast(whole),
+    })
+    # The rest can be negative by less than one whole.
+    digits = digits.withColumns({
+        "whole": F.when(F.col("above") < 0, F.col("whole") - 1).otherwise(F.col("whole")).cast(whole),
+        "above": F.when(F.col("above") < 0, F.col("above") + F.col("below")).otherwise(F.col("above")).cast(whole),
+    })
+    places = []
+    for k in range(6):
+        more = (F.col("above") * 1_000_000).cast(whole)
+        digits = digits.withColumn("more", more).withColumn("above", (F.col("more") % F.col("below")).cast(whole))
+        digits = digits.withColumn(f"places_{k}", ((F.col("more") - F.col("above")) / F.col("below")).cast("int"))
+        places.append(F.col(f"places_{k}").desc_nulls_last())
+    return digits, [F.col("whole").desc_nulls_last(), *places]
+
+
 def user_volatility_ranked(tx: DataFrame, unique: bool = False) -> DataFrame:
     """Every user with ``std`` and a distinct 1-based ``rank``.
 
@@ -82,14 +117,11 @@ def user_volatility_ranked(tx: DataFrame, unique: bool = False) -> DataFrame:
     rows = distinct_transactions(tx.select("id", "user_id", "amount"), unique)
     cents = (F.col("amount") * 100).cast("decimal(12,0)")
     sums = rows.groupBy("user_id").agg(
-        F.count("amount").cast("decimal(19,0)").alias("n"),
-        F.sum(cents).cast("decimal(38,0)").alias("total"),
-        F.sum(cents * cents).cast("decimal(38,0)").alias("squares"),
+        F.count("amount").cast("decimal(18,0)").alias("n"),
+        F.sum(cents).cast("decimal(28,0)").alias("total"),
+        F.sum((cents * cents).cast("decimal(22,0)")).cast("decimal(38,0)").alias("squares"),
         F.stddev_samp(F.col("amount").cast("double")).alias("std"),
     )
-    spread = F.try_subtract(F.try_multiply("n", "squares"), F.try_multiply("total", "total")).cast("double")
-    exact = F.try_divide(spread, (F.col("n") * (F.col("n") - 1)).cast("double"))
-    # Sums beyond 38 digits fall back to the rounded deviation.
-    per_user = sums.select("user_id", "std", F.coalesce(exact, F.pow(F.col("std") * 100, F.lit(2))).alias("variance"))
-    order = [F.col("variance").desc_nulls_last(), F.col("user_id").asc_nulls_last()]
-    return number_rows(per_user, order, "rank").select("user_id", "std", "rank")
+    digits, falling = _variance_order(sums)
+    ranked = number_rows(digits, [*falling, F.col("user_id").asc_nulls_last()], "rank")
+    return ranked.select("user_id", "std", "rank")

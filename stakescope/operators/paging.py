@@ -7,6 +7,9 @@
   keys are counted per range, and only the range holding the position is looked
   at again in finer ranges.  From there they are key-set pages.
 
+* A stored directory (:func:`page_directory`, written down sorted by page) answers
+  for every page: its entry names the range of keys, and nothing is counted.
+
 Rows without a key are on no page.
 """
 
@@ -125,3 +128,23 @@ def page_directory(df: DataFrame, size: int = 25, key: str = "id", unique: bool
     pages = placed.groupBy(page).agg(F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.count(key).alias("n_rows"))
     before = pages.select((F.col("page") + 1).alias("page"), F.col("last_id").alias("after_id"))
     return pages.join(before, "page", "left").select("page", "after_id", "first_id", "last_id", "n_rows")
+
+
+def listed_page(df: DataFrame, directory: DataFrame, page: int, key: str = "id", unique: bool = False) -> DataFrame:
+    """The rows of a page whose key range stands in ``directory``; none past the end."""
+    _check_page(page, 1)
+    entry = directory.where(F.col("page") == page).select("first_id", "last_id").first()
+    if entry is None:
+        return df.where(F.lit(False))
+    return distinct_transactions(df.where(F.col(key).between(*entry)), unique, key).orderBy(key)
+
+
+def listed_info(directory: DataFrame, page: int, size: int) -> DataFrame:
+    """:func:`page_info` from the last entry of a ``directory`` with pages of ``size`` rows."""
+    _check_page(page, size)
+    last = directory.agg(F.max(F.struct("page", "n_rows")).alias("last")).select(F.coalesce("last.page", F.lit(0)).alias("pages"), "last.n_rows")
+    total = F.greatest(F.lit(0), (F.col("pages") - 1) * size) + F.coalesce("n_rows", F.lit(0))
+    return last.select(
+        total.cast("bigint").alias("total_rows"), F.col("pages").cast("bigint").alias("total_pages"),
+        F.lit((page - 1) * size + 1).cast("bigint").alias("start_idx"), F.least(F.lit(page * size), total).cast("bigint").alias("end_idx"),
+    )

@@ -1,15 +1,14 @@
 """Per-user trailing averages that stay balanced under a hot user.
 
-A plain ``Window.partitionBy("user_id")`` sends every row of a user to one
-task; one account can hold a tenth of the ledger or more.  Instead:
+Nearly all users have few enough transactions for one task, so a window over each
+user's rows does, with a single shuffle.  Users with more than
+:data:`HEAVY_ROWS` rows are spread out instead:
 
-1. Range-partition the rows on the full order ``(user_id, transaction_date,
+1. Range-partition their rows on the full order ``(user_id, transaction_date,
    id)``.  The boundaries may fall inside a user, so a hot user is spread
    over many ordered buckets of similar size.
 2. Inside each ``(bucket, user)`` group compute the trailing sum and count of
    the previous ``lookback`` rows, the row's position and the group size.
-   Copies of a transaction sort next to each other here and are dropped in
-   the same pass, so no separate shuffle on ``id`` is needed.
 3. Buckets are contiguous in the order, so only the first user of a bucket
    can have rows in earlier buckets.  Its first ``lookback`` rows, with the
    last ``lookback`` rows of every bucket's last user, are at most
@@ -19,18 +18,23 @@ task; one account can hold a tenth of the ledger or more.  Instead:
 Step 2's result is written once to the shared checkpoint folder, because the
 bucket index is only stable within one execution and both step 3 and the
 final union read it.
+
+Copies of a transaction sort next to each other within their user and are dropped
+in the same pass, so no separate shuffle on ``id`` is needed.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stakescope.staging import stage
 
-ORDER_COLUMNS = ("user_id", "transaction_date", "id")
+# Users with more rows are spread over several tasks.  There is at most one for every so many rows of the
+# ledger, which bounds the list of them that goes to every task.
+HEAVY_ROWS = 4_000_000
 
 
 def _order() -> list[Column]:
@@ -45,6 +49,12 @@ def _within_user() -> list[Column]:
     return [F.col("transaction_date").asc_nulls_first(), F.col("id").asc()]
 
 
+def heavy_users(tx: DataFrame) -> list[int | None]:
+    """Users (NULL may be one) with more than :data:`HEAVY_ROWS` rows, counted by a partial aggregate."""
+    counts = tx.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    return [r["user_id"] for r in counts.where(F.col("n") > HEAVY_ROWS).select("user_id").collect()]
+
+
 def trailing_sums(
     tx: DataFrame, lookback: int = 3, unique: bool = False, carry: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -57,16 +67,36 @@ def trailing_sums(
     """
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
-    keep = ["id", "user_id", "amount", "transaction_date", *carry]
-    ranged = (
-        tx.select(*keep)
-        .repartitionByRange(*_order())
-        .withColumn("_b", F.spark_partition_id())
-    )
+    rows = tx.select("id", "user_id", "amount", "transaction_date", *carry)
+    heavy = heavy_users(tx)
+    if not heavy:
+        return _whole_users(rows, lookback, unique)
+    named = F.broadcast(tx.sparkSession.createDataFrame([(u,) for u in heavy], "_heavy bigint"))
+    is_heavy = F.col("user_id").eqNullSafe(F.col("_heavy"))
+    ordinary = _whole_users(rows.join(named, is_heavy, "left_anti"), lookback, unique)
+    return ordinary.unionByName(_spread_users(rows.join(named, is_heavy, "left_semi"), lookback, unique))
+
+
+def _without_copies(rows: DataFrame, group: WindowSpec) -> DataFrame:
+    """``rows`` without those that repeat the row before them in ``group``."""
+    copy = F.coalesce(F.lag("id").over(group) == F.col("id"), F.lit(False))
+    return rows.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
+
+
+def _whole_users(rows: DataFrame, lookback: int, unique: bool) -> DataFrame:
+    """The sums of users that each fit one task."""
+    group = Window.partitionBy("user_id").orderBy(*_within_user())
+    rows = rows if unique else _without_copies(rows, group)
+    frame = group.rowsBetween(-lookback, -1)
+    return rows.select("*", F.sum("amount").over(frame).alias("_s"), F.count("amount").over(frame).alias("_c"))
+
+
+def _spread_users(rows: DataFrame, lookback: int, unique: bool) -> DataFrame:
+    """The sums of users whose rows are spread over range buckets."""
+    keep = rows.columns
+    ranged = rows.repartitionByRange(*_order()).withColumn("_b", F.spark_partition_id())
     group = Window.partitionBy("_b", "user_id").orderBy(*_within_user())
-    if not unique:
-        copy = F.coalesce(F.lag("id").over(group) == F.col("id"), F.lit(False))
-        ranged = ranged.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
+    ranged = ranged if unique else _without_copies(ranged, group)
     frame = group.rowsBetween(-lookback, -1)
     whole = Window.partitionBy("_b", "user_id")
     within = ranged.select(

@@ -54,16 +54,17 @@ def zscore_scores(tx: DataFrame, unique: bool = False) -> DataFrame:
 
 def zscore_outliers(
     tx: DataFrame, cutoff: float = 3.0, unique: bool = False,
-    columns: tuple[str, ...] = ("id", "user_id", "amount", "transaction_date"),
+    columns: tuple[str, ...] = ("id", "user_id", "amount", "transaction_date"), stats: DataFrame | None = None,
 ) -> DataFrame:
     """Transactions whose z-score is strictly above ``cutoff``, in either tail.
 
+    ``stats`` has the mean and deviation, if they are known already.
+
     The score is a row-local test once the statistics are known, and copies
     of a transaction score alike, so rows are filtered before copies are
     dropped: only outliers reach the shuffle on ``id``.
     """
-    stats = amount_stats(tx, unique)
-    scored = with_global_stats(tx.select(*columns), stats).withColumn(
+    scored = with_global_stats(tx.select(*columns), amount_stats(tx, unique) if stats is None else stats).withColumn(
         "z_score", zscore(F.col("amount"), F.col("mean"), F.col("std"))
     )
     hits = scored.where(F.col("z_score") > F.lit(float(cutoff)))

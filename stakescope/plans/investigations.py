@@ -110,9 +110,10 @@ def spike_changes_after_load(spark: SparkSession, root: str, work: str | None =
     def judged(tx: DataFrame, average: str) -> DataFrame:
         s, c = F.col("_s"), F.col("_c")
         spike = trailing.spike_test(F.col("amount"), s, c, 5).alias("spike")
-        return trailing.trailing_sums(tx).select(
+        rows = trailing.trailing_sums(tx).select(
             "id", "user_id", "amount", "transaction_date", spike, trailing.average_of(s, c).alias(average)
         )
+        return stage(rows, "judged")
 
     before, after = judged(old, "avg_before"), judged(old.unionByName(added), "avg_after")
     was = before.where("spike").select("id", F.lit("gone").alias("gone"))

@@ -11,18 +11,18 @@ import uuid
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.operators import accounts as acct
-from stakescope.operators import ingest
+from stakescope.operators import ingest, paging
 from stakescope.operators.dedup import distinct_transactions
 from stakescope.operators.joins import hot_key_join
 from stakescope.operators.synth import synthetic_transactions
 from stakescope.schema import LEDGER_COLUMNS, PASSWORD_HASH_MAX, ROLE_MAX, SCHEMAS, USERNAME_MAX
 from stakescope.sources.sinks import append_parquet
 from stakescope.sources.tables import TableNotFound, names_in, path_exists, read_parquet_table, write_marker
-from stakescope.staging import stage
+from stakescope.staging import stage, temporary_tables
 
 
 def write_clean_ledger(spark: SparkSession, ledger_path: str, out_path: str) -> DataFrame:
@@ -37,6 +37,26 @@ def write_clean_ledger(spark: SparkSession, ledger_path: str, out_path: str) ->
     return read_parquet_table(spark, out_path, "ledger")
 
 
+def write_bucketed_ledger(spark: SparkSession, ledger_path: str, table: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Write one row per transaction id as the catalog table ``table`` at ``path``, bucketed by id.
+
+    Readers need no shuffle on id any more: not to drop repeats, and not to
+    match a later load with the table.  ``buckets`` is the session's number of shuffle
+    partitions unless given.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean = distinct_transactions(read_parquet_table(spark, ledger_path, "ledger").repartition(buckets, "id"))
+    clean.write.bucketBy(buckets, "id").sortBy("id").option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
+def write_page_directory(tx: DataFrame, path: str, size: int = 25, unique: bool = False) -> DataFrame:
+    """Write the key range of every page to ``path``, sorted, so that a reader opens only the part with its page."""
+    with temporary_tables(tx.sparkSession):
+        paging.page_directory(tx, size, unique=unique).repartitionByRange("page").sortWithinPartitions("page").write.parquet(path)
+    return tx.sparkSession.read.parquet(path)
+
+
 def read_ledger_store(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The ledger held in several Parquet locations (a base extract and appends)."""
     frames = [read_parquet_table(spark, p, "ledger") for p in paths if path_exists(spark, p)]
@@ -69,7 +89,8 @@ def write_account_version(spark: SparkSession, accounts_path: str, resets_path:
     """Apply the resets and write the account table as a new version at ``out_path``."""
     accounts = read_parquet_table(spark, accounts_path, "accounts")
     resets = read_parquet_table(spark, resets_path, "password_resets")
-    acct.password_reset_merge(accounts, resets).write.mode("errorifexists").parquet(out_path)
+    with temporary_tables(spark):
+        acct.password_reset_merge(accounts, resets).write.mode("errorifexists").parquet(out_path)
     return read_parquet_table(spark, out_path, "accounts")
 
 
@@ -84,6 +105,14 @@ def _read_outcomes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(OUTCOME_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
+# Neighbouring batches whose keys share a folder.
+BATCH_GROUP = 1000
+
+
+def _batch_group() -> Column:
+    return F.floor(F.col("batch_id") / BATCH_GROUP)
+
+
 class LedgerIngest:
     """Exactly-once loading of insert lines into a Parquet ledger.
 
@@ -93,7 +122,11 @@ class LedgerIngest:
     leaves a marker once both are written.  Later runs first complete runs
     without a marker (their rows are looked up by id and line key), so a run that
     failed half way is finished without loss or duplicates, and finished runs
-    are not looked at again.  Lines seen before are never loaded twice.
+    are not looked at again.
+
+    Lines seen before are never loaded twice.  Their keys are kept in folders of
+    :data:`BATCH_GROUP` neighbouring batches beside the registry, and a run opens
+    only the folders that its own lines belong to, however long the history is.
     """
 
     def __init__(self, spark: SparkSession, ledger_paths: list[str], target: str,
@@ -104,6 +137,7 @@ class LedgerIngest:
         self.accounts_path = accounts_path
         self.registry = registry.rstrip("/")
         self.quarantine = quarantine.rstrip("/")
+        self.keys = f"{self.registry}-keys"
 
     def _ledger(self) -> DataFrame:
         return read_ledger_store(self.spark, [*self.ledger_paths, self.target])
@@ -113,8 +147,21 @@ class LedgerIngest:
             return None
         return _read_outcomes(self.spark, self.registry)
 
+    def _file_keys(self, outcome: DataFrame) -> None:
+        """Add the keys of processed lines to their folders; keys filed twice do no harm."""
+        filed = outcome.select(*ingest.LINE_KEY, _batch_group().alias("batches"))
+        filed.repartition("batches").write.mode("append").partitionBy("batches").parquet(self.keys)
+
+    def _known_keys(self, lines: DataFrame) -> DataFrame | None:
+        """Keys of processed lines, from the folders that ``lines`` belong to."""
+        groups = [r[0] for r in lines.select(_batch_group()).distinct().collect()]
+        paths = [p for g in groups if path_exists(self.spark, p := f"{self.keys}/batches={g}")]
+        return self.spark.read.schema("batch_id bigint, line_no int").parquet(*paths) if paths else None
+
     def _resume(self) -> None:
         """Complete the runs that stopped after registering their lines."""
+        if path_exists(self.spark, self.registry) and not path_exists(self.spark, self.keys):
+            self._file_keys(self._registered())
         names = set(names_in(self.spark, self.registry))
         for run in sorted(n for n in names if n.startswith("run=") and f"_finished-{n}" not in names):
             outcome = _read_outcomes(self.spark, f"{self.registry}/{run}")
@@ -128,6 +175,7 @@ class LedgerIngest:
 
     def _write(self, run: str, accepted: DataFrame, rejected: DataFrame) -> None:
         """Bring the outcome of ``run`` to the ledger and the quarantine, then mark it finished."""
+        self._file_keys(_read_outcomes(self.spark, f"{self.registry}/{run}"))
         if not accepted.isEmpty():
             append_parquet(accepted.select(*LEDGER_COLUMNS), f"{self.target}/load={uuid.uuid4().hex}")
         if not rejected.isEmpty():
@@ -138,16 +186,19 @@ class LedgerIngest:
 
     def run(self, lines: DataFrame) -> DataFrame:
         """Process ``lines``; return the accepted rows registered by this run."""
+        with temporary_tables(self.spark):
+            return self._run(lines)
+
+    def _run(self, lines: DataFrame) -> DataFrame:
         self._resume()
-        registered = self._registered()
         accounts = read_parquet_table(self.spark, self.accounts_path, "accounts")
-        distinct = ingest.distinct_lines(lines)
-        base = ingest.largest_id(self._ledger())
-        if registered is not None:
-            distinct = distinct.join(registered.select(*ingest.LINE_KEY), list(ingest.LINE_KEY), "left_anti")
-            base = base.unionByName(ingest.largest_id(registered)).agg(F.max("max_id").alias("max_id"))
-        checked = stage(ingest.validate_lines(stage(distinct, "new-lines"), accounts), "checked-lines")
-        accepted = ingest.accepted_rows(checked, base)
+        distinct = stage(ingest.distinct_lines(lines), "received-lines")
+        known = self._known_keys(distinct)
+        if known is not None:
+            distinct = stage(distinct.join(known, list(ingest.LINE_KEY), "left_anti"), "new-lines")
+        checked = stage(ingest.validate_lines(distinct, accounts), "checked-lines")
+        # All earlier runs are finished by now, so the ledger holds every id that was given.
+        accepted = ingest.accepted_rows(checked, ingest.largest_id(self._ledger()))
         rejected = checked.where("reason is not null")
         outcome = accepted.unionByName(rejected, allowMissingColumns=True)
         run = f"run={uuid.uuid4().hex}"
@@ -174,11 +225,12 @@ def load_arrivals(files: list[DataFrame], accounts: DataFrame, ledger: DataFrame
     Ids follow the largest ledger id in the order of arrival.  Writes
     ``target``/ledger and ``target``/quarantine, which must not exist yet.
     """
-    lines = stage(ingest.first_arrivals(files), "arrivals")
-    checked = stage(ingest.validate_lines(lines, accounts), "checked-lines")
-    checked.where("reason is not null").write.parquet(f"{target}/quarantine")
-    rows = ingest.accepted_rows(checked, ingest.largest_id(ledger), ("file_no", "arrival_id", *ingest.LINE_KEY))
-    append_parquet(rows, f"{target}/ledger")
+    with temporary_tables(ledger.sparkSession):
+        lines = stage(ingest.first_arrivals(files), "arrivals")
+        checked = stage(ingest.validate_lines(lines, accounts), "checked-lines")
+        checked.where("reason is not null").write.parquet(f"{target}/quarantine")
+        rows = ingest.accepted_rows(checked, ingest.largest_id(ledger), ("file_no", "arrival_id", *ingest.LINE_KEY))
+        append_parquet(rows, f"{target}/ledger")
     return read_parquet_table(ledger.sparkSession, f"{target}/ledger", "ledger")
 
 
@@ -220,10 +272,11 @@ def load_store(spark: SparkSession, accounts_path: str, ledger_path: str, store:
     known = known.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
     rows = distinct_transactions(read_parquet_table(spark, ledger_path, "ledger"))
     rows = rows.join(held("ledger", done).select("id"), "id", "left_anti")
-    rows = hot_key_join(stage(rows, "new-rows"), known, "user_id", "left")
     refused = F.col("user_id").isNotNull() & F.col("known").isNull()
-    rows = rows.withColumn("reason", F.when(refused, "user_unknown")).withColumn("refused", refused).drop("known")
-    rows.write.partitionBy("refused").parquet(f"{store}/{load}/ledger")
+    with temporary_tables(spark):
+        rows = hot_key_join(stage(rows, "new-rows"), known, "user_id", "left")
+        rows = rows.withColumn("reason", F.when(refused, "user_unknown")).withColumn("refused", refused).drop("known")
+        rows.write.partitionBy("refused").parquet(f"{store}/{load}/ledger")
     write_marker(spark, f"{store}/_finished-{load}")
     done.append(f"{store}/{load}")
     return reduce(DataFrame.unionByName, [

@@ -7,11 +7,11 @@ the limit in the same run that produces the list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import amount_above, tax
-from stakescope.operators import paging, segments, trailing, zscore
+from stakescope.operators import metrics, paging, segments, trailing, zscore
 from stakescope.operators.dedup import distinct_transactions
 from stakescope.operators.metrics import DEFAULT_THRESHOLD, TAX_RATE
 from stakescope.schema import LEDGER_COLUMNS
@@ -64,8 +64,7 @@ def combined_anomaly_flags(tx: DataFrame, cutoff: float = 3.0, factor=5, lookbac
     ``avg_last_3``, ``spike``, ``is_fraud``.
     """
     sums = trailing.trailing_sums(tx, lookback, unique, carry=("is_fraud",))
-    stats = zscore.amount_stats(sums, unique=True)
-    scored = zscore.with_global_stats(sums, stats)
+    scored = zscore.with_global_stats(sums, zscore.amount_stats(tx, unique))
     z = zscore.zscore(F.col("amount"), F.col("mean"), F.col("std"))
     return scored.select(
         "id", "user_id", "amount",
@@ -81,7 +80,7 @@ def ledger_dashboard_summary(
     tx: DataFrame, page_size: int = 25, threshold=DEFAULT_THRESHOLD, rate: float = TAX_RATE,
     cutoff: float = 3.0, factor=5, lookback: int = 3, unique: bool = False,
 ) -> DataFrame:
-    """Every headline figure in one row, from one pass over distinct rows.
+    """Every headline figure in one row.
 
     Columns: ``total_rows``, ``n_amounts``, ``mean``, ``std``, ``n_outliers``,
     ``n_spikes``, ``n_above``, ``avg_tax``, ``total_tax``, ``total_pages``.
@@ -100,9 +99,7 @@ def ledger_dashboard_summary(
     )
     # Both the outlier count and the result need this row.
     head = stage(head, "headline")
-    scored = zscore.with_global_stats(sums.select("amount"), head)
-    z = zscore.zscore(amount, F.col("mean"), F.col("std"))
-    outliers = scored.agg(F.count_if(F.coalesce(z > F.lit(float(cutoff)), F.lit(False))).alias("n_outliers"))
+    outliers = zscore.zscore_outliers(tx, cutoff, unique, ("id", "amount"), head).agg(F.count(F.lit(1)).alias("n_outliers"))
     return head.crossJoin(outliers).select(
         "total_rows", "n_amounts", "mean", "std",
         F.col("n_outliers").cast("bigint"), F.col("n_spikes").cast("bigint"),
@@ -112,14 +109,50 @@ def ledger_dashboard_summary(
 
 
 def ledger_page_view(
-    tx: DataFrame, page: int = 1, size: int = 25, unique: bool = False, totals: Observation | None = None
+    tx: DataFrame, page: int = 1, size: int = 25, unique: bool = False, totals: Observation | None = None,
+    directory: DataFrame | None = None,
 ) -> DataFrame:
     """Rows ``(page-1)*size+1 .. page*size`` in id order.
 
     ``totals`` gets ``total_rows``, ``total_pages``, ``start_idx`` and ``end_idx``.
+    With a stored ``directory`` of pages of the same ``size``, only the page itself is
+    read, wherever it lies.
     """
-    rows = paging.page_rows(tx, page, size, unique=unique).select(*LEDGER_COLUMNS)
+    if directory is None:
+        rows = paging.page_rows(tx, page, size, unique=unique)
+    else:
+        rows = paging.listed_page(tx, directory, page, unique=unique)
+    rows = rows.select(*LEDGER_COLUMNS)
     if totals is None:
         return rows
-    info = paging.page_info(tx, page, size, unique=unique).first().asDict()
+    info = paging.page_info(tx, page, size, unique=unique) if directory is None else paging.listed_info(directory, page, size)
+    info = info.first().asDict()
     return _observed(rows, totals, **{name: F.coalesce(F.max(F.lit(v)), F.lit(v)) for name, v in info.items()})
+
+
+def all_views(tx: DataFrame, unique: bool = False) -> DataFrame:
+    """The entries of the dashboard's four lists in one table.
+
+    ``view`` is ``outliers``, ``spikes``, ``volatility`` or ``page``; ``position``
+    counts from 1 in each.  ``value`` is the z-score, the mean before the spike or the
+    deviation.  Entries that are no transactions have no ``id`` and ``amount``.
+    """
+    columns = ["id", "user_id", "amount", "value"]
+    outliers = zscore.zscore_outliers(tx, unique=unique, columns=("id", "user_id", "amount")).withColumnRenamed("z_score", "value")
+    spikes = trailing.spikes(tx, unique=unique).withColumnRenamed("avg_last_3", "value")
+    page = paging.keyset_page(tx, unique=unique).withColumn("value", F.lit(None).cast("double"))
+    lists = {
+        "outliers": (outliers, 50, [F.desc("value"), F.asc("id")]),
+        "spikes": (spikes, 100, [F.desc("amount"), F.asc("id")]),
+        "page": (page, 25, [F.asc("id")]),
+    }
+    ranked = metrics.user_volatility_ranked(tx, unique)
+    found = ranked.select(
+        F.lit("volatility").alias("view"), F.col("rank").alias("position"), F.lit(None).cast("bigint").alias("id"), "user_id",
+        F.lit(None).cast("decimal(10,2)").alias("amount"), F.col("std").alias("value"),
+    )
+    for view, (rows, most, order) in lists.items():
+        # So few rows may be numbered in one task.
+        place = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position")
+        found = found.union(rows.orderBy(*order).limit(most).select(F.lit(view).alias("view"), place, *columns))
+    return found

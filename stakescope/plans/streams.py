@@ -49,7 +49,7 @@ def stream_amount_stats(spark: SparkSession, root: str, work: str | None = None)
     base = _work(spark, work, "stream-stats")
     stats = ls.running_amount_stats(ls.ledger_stream(spark, table_path(root, "ledger")))
     ls.run_available(
-        ls.epoch_writer(stats, f"{base}/stats", "complete").option("checkpointLocation", f"{base}/checkpoint")
+        ls.epoch_writer(stats, f"{base}/stats", "complete", []).option("checkpointLocation", f"{base}/checkpoint")
     )
     return ls.latest_rows(spark, f"{base}/stats", []).select("n_amounts", "mean", "std")
 
@@ -59,15 +59,19 @@ def stream_user_volatility(spark: SparkSession, root: str, work: str | None = No
     base = _work(spark, work, "stream-volatility")
     vol = ls.running_user_volatility(ls.ledger_stream(spark, table_path(root, "ledger")))
     ls.run_available(
-        ls.epoch_writer(vol, f"{base}/users", "update").option("checkpointLocation", f"{base}/checkpoint")
+        ls.epoch_writer(vol, f"{base}/users", "update", ["user_id"]).option("checkpointLocation", f"{base}/checkpoint")
     )
     return ls.latest_rows(spark, f"{base}/users", ["user_id"]).select("user_id", "n_amounts", "std")
 
 
 def stream_spike_alerts(spark: SparkSession, root: str, factor: int = 5, lookback: int = 3, work: str | None = None) -> DataFrame:
-    """Alerts for amounts above ``factor`` times the user's trailing mean."""
+    """Alerts for amounts above ``factor`` times the user's trailing mean.
+
+    A micro-batch takes up to a gigabyte of files, which bounds what a task holds of one user.
+    """
     base = _work(spark, work, "stream-spikes")
-    alerts = ls.spike_alerts(ls.ledger_stream(spark, table_path(root, "ledger")), factor, lookback)
+    arriving = ls.ledger_stream(spark, table_path(root, "ledger"), bytes_per_trigger=1 << 30)
+    alerts = ls.spike_alerts(arriving, factor, lookback)
     ls.run_available(
         ls.file_sink_writer(alerts, f"{base}/alerts").option("checkpointLocation", f"{base}/checkpoint")
     )

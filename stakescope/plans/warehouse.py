@@ -9,7 +9,10 @@ as a lazy DataFrame.  Parameters keep the dashboard's defaults.
 
 from __future__ import annotations
 
-from decimal import Decimal
+import time
+import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,9 @@ from stakescope.operators import ingest, integrity, metrics, paging, segments, t
 from stakescope.plans import jobs, reports
 from stakescope.schema import ACCOUNTS_COLUMNS, LEDGER_COLUMNS
 from stakescope.sources.tables import read_table, table_path
-from stakescope.staging import scratch_path
+from stakescope.staging import scratch_path, temporary_tables
+
+T = TypeVar("T")
 
 # Segment centres used when no fitted model is given: small, medium, large.
 DEFAULT_CENTRES = (50.0, 500.0, 5000.0)
@@ -142,9 +147,11 @@ def page_info(spark: SparkSession, root: str, page: int = 1, size: int = 25) ->
 
 
 def ledger_page_view(
-    spark: SparkSession, root: str, page: int = 1, size: int = 25, totals: Observation | None = None
+    spark: SparkSession, root: str, page: int = 1, size: int = 25, totals: Observation | None = None, directory: str | None = None
 ) -> DataFrame:
-    return reports.ledger_page_view(_ledger(spark, root), page, size, totals=totals)
+    """One page of the ledger; ``directory`` is a path written by :func:`stakescope.plans.jobs.write_page_directory`."""
+    pages = spark.read.parquet(directory) if directory else None
+    return reports.ledger_page_view(_ledger(spark, root), page, size, totals=totals, directory=pages)
 
 
 def ledger_keyset_page(spark: SparkSession, root: str, after_id=None, size: int = 25) -> DataFrame:
@@ -208,6 +215,33 @@ def ledger_dedup(spark: SparkSession, root: str) -> DataFrame:
     return jobs.write_clean_ledger(spark, table_path(root, "ledger"), scratch_path(spark, "clean-ledger"))
 
 
+def ledger_dedup_unique_reports(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Write the ledger once with unique ids and compute all dashboard views from that table.
+
+    Beside the views' entries, which are returned, ``work`` gets the table itself
+    (``ledger``), the amount segments (``segments``) and one row of ``figures``: the totals
+    before any limit, the seconds that writing took, and the seconds that the totals take
+    from the clean table and from the extract, where every view removes repeats.
+    """
+    base = (work or scratch_path(spark, "clean-views")).rstrip("/")
+    took = {}
+
+    def timed(name: str, job: Callable[[], T]) -> T:
+        begin = time.monotonic()
+        found = job()
+        took[name] = time.monotonic() - begin
+        return found
+
+    table = f"clean_ledger_{uuid.uuid4().hex}"
+    clean = timed("seconds_to_write", lambda: jobs.write_bucketed_ledger(spark, table_path(root, "ledger"), table, f"{base}/ledger"))
+    reports.amount_segment_report(clean, unique=True).write.parquet(f"{base}/segments")
+    with temporary_tables(spark):
+        figures = timed("seconds_clean", lambda: reports.ledger_dashboard_summary(clean, unique=True).first())
+        timed("seconds_with_repeats", lambda: reports.ledger_dashboard_summary(_ledger(spark, root)).first())
+    spark.createDataFrame([figures.asDict() | took]).write.parquet(f"{base}/figures")
+    return reports.all_views(clean, unique=True)
+
+
 def ingest_ledger_inserts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Validate and load the insert feed exactly once; the accepted lines.
 

@@ -10,7 +10,8 @@ folder, so stopping and restarting it at any point gives the same result:
 * running figures (global statistics, per-user volatility) are Spark
   streaming aggregations; each micro-batch writes its changed rows to its
   own ``epoch=N`` folder, and the current value of a key is its row in the
-  latest epoch (:func:`latest_rows`).
+  latest epoch (:func:`latest_rows`).  Now and then the current values are
+  merged into one folder, so that readers open only that and the epochs since.
 
 :func:`run_available` processes everything available and stops, which is how
 a scheduled job consumes a feed; with another trigger the same queries run
@@ -19,6 +20,8 @@ continuously.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +33,29 @@ from stakescope.functions.amounts import amount_above, nearest_centre
 from stakescope.operators.metrics import DEFAULT_THRESHOLD
 from stakescope.operators.zscore import zscore
 from stakescope.schema import INSERTS_SCHEMA, LEDGER_SCHEMA
-from stakescope.sources.tables import path_exists
+from stakescope.sources.tables import names_in, path_exists
+
+
+# Epochs between two merges of the current values.
+MERGE_EVERY = 50
 
 
-def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(
+    spark: SparkSession, path: str, schema, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Parquet files at ``path`` as a stream with a fixed ``schema``.
 
+    A micro-batch takes up to ``files_per_trigger`` files or whole files of
+    ``bytes_per_trigger`` together, one file at least.
+
     A file stream watches a folder; a single-file table is streamed from its
     folder with a filter on its file name.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -51,9 +65,11 @@ def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
     return reader.parquet(path)
 
 
-def ledger_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+def ledger_stream(
+    spark: SparkSession, path: str, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
     """The ledger at ``path`` (a Parquet file or folder) as a stream."""
-    return file_stream(spark, path, LEDGER_SCHEMA, files_per_trigger)
+    return file_stream(spark, path, LEDGER_SCHEMA, files_per_trigger, bytes_per_trigger)
 
 
 def inserts_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -69,23 +85,45 @@ def run_available(writer) -> None:
         raise query.exception()
 
 
-def _epoch_writer(root: str):
+def _epochs(spark: SparkSession, root: str, after: int = -1) -> list[int]:
+    """Rising numbers of the epochs in ``root`` that follow ``after``."""
+    named = (int(n.removeprefix("epoch=")) for n in names_in(spark, root) if n.startswith("epoch="))
+    return sorted(n for n in named if n > after)
+
+
+def _last_written(spark: SparkSession, root: str, before: float = float("inf")) -> int | None:
+    """The latest epoch in ``root`` before ``before`` that was written completely."""
+    earlier = (n for n in reversed(_epochs(spark, root)) if n < before)
+    return next((n for n in earlier if path_exists(spark, f"{root}/epoch={n}/_SUCCESS")), None)
+
+
+def _epoch_writer(root: str, key: list[str]):
     """``foreachBatch`` body writing each micro-batch to ``root/epoch=N``.
 
     A replayed epoch whose folder was already committed is skipped, so the
     folder holds each epoch's rows once.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        path = f"{root}/epoch={epoch_id}"
-        if path_exists(batch.sparkSession, f"{path}/_SUCCESS"):
-            return
-        batch.write.mode("append").parquet(path)
+        spark, path = batch.sparkSession, f"{root}/epoch={epoch_id}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            batch.write.mode("append").parquet(path)
+        if epoch_id % MERGE_EVERY == MERGE_EVERY - 1 and not path_exists(spark, f"{root}-merged/epoch={epoch_id}"):
+            latest_rows(spark, root, key).write.parquet(f"{root}-merged/epoch={epoch_id}")
     return write
 
 
 def latest_rows(spark: SparkSession, root: str, key: list[str]) -> DataFrame:
-    """Per ``key``, the row written by the latest epoch under ``root``."""
-    rows = spark.read.parquet(root)
+    """Per ``key``, the row written by the latest epoch under ``root``.
+
+    Epochs before the last merge are not opened.
+    """
+    merged = _last_written(spark, f"{root}-merged")
+    later = _epochs(spark, root) if merged is None else _epochs(spark, root, merged)
+    later = [f"{root}/epoch={n}" for n in later if path_exists(spark, f"{root}/epoch={n}/_SUCCESS")]
+    frames = [spark.read.option("basePath", root).parquet(*later)] if later else []
+    if merged is not None:
+        frames.append(spark.read.parquet(f"{root}-merged/epoch={merged}").withColumn("epoch", F.lit(merged)))
+    rows = reduce(DataFrame.unionByName, frames)
     value_cols = [c for c in rows.columns if c not in key and c != "epoch"]
     # One row per key, also where a replayed epoch wrote its rows again.
     latest = rows.groupBy(*key).agg(
@@ -183,8 +221,9 @@ def spike_alerts(stream: DataFrame, factor: int = 5, lookback: int = 3) -> DataF
     """Alerts for amounts above ``factor`` times the user's trailing mean.
 
     Each user's last ``lookback`` amounts are kept as streaming state; a
-    micro-batch's rows follow all earlier micro-batches of that user.  A
-    micro-batch is bounded by the trigger, so a hot user's group is too.
+    micro-batch's rows follow all earlier micro-batches of that user.  A task
+    holds a user's rows of one micro-batch, so the stream should bound the bytes
+    of a trigger.
     """
     rows = stream.select("id", "user_id", "amount", "transaction_date").dropDuplicates(["id"])
     rows = rows.withColumn("cents", (F.col("amount") * 100).cast("bigint"))
@@ -209,12 +248,9 @@ def _zscore_step(state_root: str, alerts_root: str, cutoff: float):
         if counted and path_exists(spark, f"{alerts_path}/_SUCCESS"):
             return
         prev = (0, 0.0, 0.0)
-        if path_exists(spark, state_root):
-            stored = spark.read.schema("n bigint, mean double, m2 double, epoch bigint").parquet(state_root)
-            earlier = stored.where(F.col("epoch") < epoch_id)
-            last = earlier.orderBy(F.desc("epoch")).limit(1).collect()
-            if last:
-                prev = (last[0]["n"], last[0]["mean"], last[0]["m2"])
+        last = _last_written(spark, state_root, epoch_id)
+        if last is not None:
+            prev = tuple(spark.read.parquet(f"{state_root}/epoch={last}").select("n", "mean", "m2").first())
         x = F.col("amount").cast("double")
         agg = batch.agg(
             F.count(x).alias("n"), F.avg(x).alias("mean"),
@@ -248,9 +284,9 @@ def zscore_alerts_writer(stream: DataFrame, state_root: str, alerts_root: str, c
     return rows.writeStream.foreachBatch(_zscore_step(state_root, alerts_root, cutoff))
 
 
-def epoch_writer(df: DataFrame, root: str, mode: str):
-    """A stream writer sending each micro-batch of ``df`` to ``root/epoch=N``."""
-    return df.writeStream.outputMode(mode).foreachBatch(_epoch_writer(root))
+def epoch_writer(df: DataFrame, root: str, mode: str, key: list[str]):
+    """A stream writer sending each micro-batch of ``df``, whose rows have a ``key`` each, to ``root/epoch=N``."""
+    return df.writeStream.outputMode(mode).foreachBatch(_epoch_writer(root, key))
 
 
 def file_sink_writer(df: DataFrame, path: str):

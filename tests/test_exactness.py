@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import amount_text_valid, nearest_centre
 from stakescope.operators.integrity import constraint_audit
-from stakescope.operators.metrics import user_volatility_ranked
+from stakescope.operators.metrics import _variance_order, user_volatility_ranked
 from stakescope.operators.synth import synthetic_transactions
 from stakescope.plans.jobs import generate_and_load
 from stakescope.schema import INSERTS_SCHEMA
@@ -35,6 +35,21 @@ def test_equal_deviations_tie_by_user(spark):
     assert [r["user_id"] for r in user_volatility_ranked(ledger(spark, rows)).orderBy("rank").collect()] == [3, 5, 7]
 
 
+def test_equal_deviations_of_different_counts_and_huge_sums_tie(spark):
+    when = dt.datetime(2025, 1, 1)
+    amounts = {9: (-1, 1), 2: (-2, 0, 0, 0, 2), 4: (0, 0, 0.01), 6: (99999999.99, 99999997.99)}
+    rows = [(10 * u + k, u, a, when, False) for u, own in amounts.items() for k, a in enumerate(own)]
+    assert [r["user_id"] for r in user_volatility_ranked(ledger(spark, rows)).orderBy("rank").collect()] == [2, 6, 9, 4]
+    # Half of n amounts are low, half high: the variance is n / (n - 1) * gap ** 2 / 4.
+    n, gap = 10**15, 10**10 - 2
+    sums = [(1, n, n // 2 * gap, n // 2 * gap**2), (2, n, -n // 2 * gap, n // 2 * gap**2), (3, n - 2, (n // 2 - 1) * gap, (n // 2 - 1) * gap**2), (4, 1, 5, 25), (5, 0, None, None)]
+    digits, order = _variance_order(spark.createDataFrame(
+        [(u, *(None if x is None else Decimal(x) for x in own)) for u, *own in sums],
+        "user_id long, n decimal(18,0), total decimal(28,0), squares decimal(38,0)",
+    ))
+    assert [r["user_id"] for r in digits.orderBy(*order, "user_id").collect()] == [3, 1, 2, 4, 5]
+
+
 def test_audit_counts_are_zero_on_empty_tables(spark):
     report = constraint_audit(ledger(spark, []), accounts(spark, []), spark.createDataFrame([], INSERTS_SCHEMA))
     assert {r["violations"] for r in report.collect()} == {0}

@@ -40,8 +40,9 @@ def _rows(seed=3, n=2500):
 
 
 @pytest.mark.parametrize("partitions", ["1", "8", "37"])
-def test_trailing_average_matches_brute_force(spark, partitions):
+def test_trailing_average_matches_brute_force(spark, monkeypatch, partitions):
     rows = _rows()
+    monkeypatch.setattr(trailing, "HEAVY_ROWS", 500)
     expected = _brute_force(rows)
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
@@ -64,3 +65,18 @@ def test_hot_user_is_split_over_buckets(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert buckets > 4
+
+
+@pytest.mark.parametrize("heavy_rows", [0, 30, 900])
+def test_heavy_users_are_spread_without_changing_the_averages(spark, monkeypatch, heavy_rows):
+    rows = _rows(seed=4, n=1500)
+    monkeypatch.setattr(trailing, "HEAVY_ROWS", heavy_rows)
+    got = {r.id: r.avg_last_3 for r in trailing.trailing_average(ledger(spark, rows)).collect()}
+    expected = _brute_force(rows)
+    assert got.keys() == expected.keys()
+    assert all((got[k] is None and v is None) or got[k] == pytest.approx(float(v), rel=1e-12) for k, v in expected.items())
+
+
+def test_ordinary_users_need_one_shuffle(spark):
+    plan = trailing.trailing_average(ledger(spark, _rows(n=50)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pytest
+import datetime as dt
+import os
 
 from compare import compare
 from frames import T0, ledger
@@ -42,17 +43,41 @@ def test_threshold_alerts_equal_batch_and_resume(spark, work):
 def test_running_stats_and_volatility_equal_batch(spark, work):
     tx = _feed(spark, f"{work}/in", 3)
     stream = ls.ledger_stream(spark, f"{work}/in", files_per_trigger=1)
-    ls.run_available(ls.epoch_writer(ls.running_amount_stats(stream), f"{work}/stats", "complete").option("checkpointLocation", f"{work}/c1"))
+    ls.run_available(ls.epoch_writer(ls.running_amount_stats(stream), f"{work}/stats", "complete", []).option("checkpointLocation", f"{work}/c1"))
     got = ls.latest_rows(spark, f"{work}/stats", []).select("n_amounts", "mean", "std")
     want = zscore.amount_stats(tx)
     assert compare(_rows(got), got.columns, want.columns, _rows(want)) == []
     stream = ls.ledger_stream(spark, f"{work}/in", files_per_trigger=1)
-    ls.run_available(ls.epoch_writer(ls.running_user_volatility(stream), f"{work}/vol", "update").option("checkpointLocation", f"{work}/c2"))
+    ls.run_available(ls.epoch_writer(ls.running_user_volatility(stream), f"{work}/vol", "update", ["user_id"]).option("checkpointLocation", f"{work}/c2"))
     got = ls.latest_rows(spark, f"{work}/vol", ["user_id"]).select("user_id", "n_amounts", "std")
     want = metrics.user_volatility(tx).select("user_id", "n_amounts", "std")
     assert compare(_rows(got), got.columns, want.columns, _rows(want)) == []
 
 
+def test_merged_epochs_are_not_opened_again(spark, work, monkeypatch):
+    tx = _feed(spark, f"{work}/in", 5)
+    monkeypatch.setattr(ls, "MERGE_EVERY", 2)
+    stream, out = ls.ledger_stream(spark, f"{work}/in", files_per_trigger=1), f"{work}/vol"
+    ls.run_available(ls.epoch_writer(ls.running_user_volatility(stream), out, "update", ["user_id"]).option("checkpointLocation", f"{work}/c"))
+    got = ls.latest_rows(spark, out, ["user_id"]).select("user_id", "n_amounts", "std")
+    opened = {f.split("/epoch=")[1].split("/")[0] for f in got.inputFiles() if "-merged" not in f}
+    assert max(ls._epochs(spark, out)) > 3 and len(opened) < 2
+    want = metrics.user_volatility(tx).select("user_id", "n_amounts", "std")
+    assert compare(_rows(got), got.columns, want.columns, _rows(want)) == []
+
+
+def test_spikes_over_several_batches_equal_one_batch(spark, work):
+    """Files that arrive in the order of their dates give the same alerts as all rows at once."""
+    rows = [(i, i % 3 or None, (i * 7919) % 400 + (9000 if i % 41 == 0 else 0), T0 + dt.timedelta(minutes=i), False) for i in range(1, 401)]
+    for k in range(4):
+        ledger(spark, rows[100 * k : 100 * k + 100]).coalesce(1).write.mode("append").parquet(f"{work}/in")
+    alerts = ls.spike_alerts(ls.ledger_stream(spark, f"{work}/in", bytes_per_trigger=1))
+    ls.run_available(ls.file_sink_writer(alerts, f"{work}/spikes").option("checkpointLocation", f"{work}/c"))
+    got, want = spark.read.parquet(f"{work}/spikes"), trailing.spikes(ledger(spark, rows))
+    assert len([n for n in os.listdir(f"{work}/c/commits") if n.isdigit()]) >= 4
+    assert compare(_rows(got), got.columns, want.columns, _rows(want)) == []
+
+
 def test_segment_assign_equals_batch(spark, work):
     tx = _feed(spark, f"{work}/in", 2)
     out = ls.segment_assignments(ls.ledger_stream(spark, f"{work}/in", 1), [50, 500, 5000])
@@ -101,7 +126,7 @@ def test_volatility_resumes_when_new_files_arrive(spark, work):
 
     def run():
         stream = ls.ledger_stream(spark, f"{work}/in/*")
-        ls.run_available(ls.epoch_writer(ls.running_user_volatility(stream), out, "update").option("checkpointLocation", ckpt))
+        ls.run_available(ls.epoch_writer(ls.running_user_volatility(stream), out, "update", ["user_id"]).option("checkpointLocation", ckpt))
 
     run()
     later.write.parquet(f"{work}/in/part=2")

@@ -156,3 +156,32 @@ def test_generator_is_reproducible_and_uniform(spark):
     assert abs(float(s[4]) - 2505.0) < 25.0
     assert abs(s[5] - 0.1002) < 0.005
     assert s[6] == 0
+
+
+def test_ingest_opens_only_the_keys_of_its_own_batches(spark, work, monkeypatch):
+    from stakescope.plans import jobs
+
+    monkeypatch.setattr(jobs, "BATCH_GROUP", 10)
+    ledger(spark, [(1, 1, 5, T0, False)]).write.parquet(f"{work}/base")
+    accounts(spark, [(1, "a", "h", "user")]).write.parquet(f"{work}/accounts")
+    job = jobs.LedgerIngest(spark, [f"{work}/base"], f"{work}/ledger", f"{work}/accounts", f"{work}/registry", f"{work}/quarantine")
+    lines = {b: inserts(spark, [(b, n, 1, "1.00", None, None, T0) for n in (1, 2)]) for b in (3, 7, 25, -4)}
+    assert [job.run(rows).count() for rows in lines.values()] == [2, 2, 2, 2]
+    assert job.run(lines[3].union(lines[25])).count() == 0
+    assert {f.split("batches=")[1].split("/")[0] for f in job._known_keys(lines[7]).inputFiles()} == {"0"}
+    assert job._known_keys(inserts(spark, [(99, 1, 1, "1.00", None, None, T0)])) is None
+    assert job.loaded().select("id").distinct().count() == 8
+
+
+def test_pages_from_a_stored_directory(spark, work):
+    from stakescope.operators import paging
+    from stakescope.plans import jobs
+
+    tx = ledger(spark, [(i * i, 1, 5, T0, False) for i in range(1, 58)] * 2)
+    directory = jobs.write_page_directory(tx, f"{work}/pages", size=10)
+    for page in (1, 2, 6, 7):
+        got, want = paging.listed_page(tx, directory, page), paging.page_rows(tx, page, 10)
+        assert [r["id"] for r in got.collect()] == [r["id"] for r in want.collect()]
+        assert paging.listed_info(directory, page, 10).first() == paging.page_info(tx, page, 10).first()
+    empty = jobs.write_page_directory(tx.where("false"), f"{work}/none", size=10)
+    assert paging.listed_page(tx, empty, 1).isEmpty() and paging.listed_info(empty, 1, 10).first()[:2] == (0, 0)
