@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from stakescope.llm.components import connected_components
 from stakescope.llm.words import column, hash_words, mixed, window_hashes
-from stakescope.staging import stage
+from stakescope.staging import stage, temporary_tables
 
 BINS, ROWS = 128, 4
 # Where an empty bin looks for a value: the other bins in an order of its own.
@@ -110,6 +110,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     empty texts have an empty set, link to nothing and are kept.  Repeated rows
     each have a row.
     """
+    with temporary_tables(docs.sparkSession) as keep:
+        return keep(_grouped(docs, words, percent))
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     known = stage(sketches(docs, words), "sketches")
     some = known.where("n_shingles > 0")
     # Equal sets share one representative, however many copies there are.
@@ -205,12 +210,16 @@ def _missed(buckets: DataFrame, groups: DataFrame, texts: DataFrame, words: int,
         both = F.ceil((F.col("far") + partner_far - F.col("budget")) / (100 + percent))
         return F.slice("lacked", F.lit(1), F.greatest(F.lit(0), F.col("n_lacked") - both + 1).cast("int"))
 
-    def meet(left: Column, right: Column, possible: str) -> DataFrame:
-        a = unsure.select("centre", F.explode(left).alias("shingle"), *(F.col(c).alias(f"{c}_a") for c in ("rep", "group", "far", "n_lacked")))
-        b = placed.select("centre", F.explode(right).alias("shingle"), "rep", "group", "far", "n_lacked", "budget", "sure")
-        met = a.join(b, ["centre", "shingle"]).where("group_a <> group and (sure or rep_a > rep)").where(possible)
+    def meet(left: Column, right: Column, most_shared: str) -> DataFrame:
+        """Pairs with a common shingle, if it can be the first of enough: both hold so many from its place on."""
+        n_added = f"cast((far - 100 * n_lacked) / {percent} AS int) AS n_added"
+        a = unsure.selectExpr("*", n_added).select("centre", F.posexplode(left).alias("at_a", "shingle"), *(F.col(c).alias(f"{c}_a") for c in ("rep", "group", "far", "n_added", "n_lacked")))
+        b = placed.selectExpr("*", n_added).select("centre", F.posexplode(right).alias("at", "shingle"), "rep", "group", "far", "n_added", "n_lacked", "budget", "sure")
+        enough = f"far_a + far - budget <= {100 + percent} * ({most_shared})"
+        met = a.join(b, ["centre", "shingle"]).where("group_a <> group and (sure or rep_a > rep)").where(enough)
         return met.select(F.col("rep_a").alias("a"), F.col("rep").alias("b"))
 
-    added = meet(F.col("added"), F.col("added"), "true")
-    enough = f"far_a + far - budget <= {100 + percent} * least(n_lacked_a, n_lacked)"
-    return stars.union(added).union(meet(lacked(F.col("nearest.far")), lacked(F.col("least_far")), enough)).distinct()
+    added = meet(F.col("added"), F.col("added"), "least(n_added_a - at_a, n_added - at) + least(n_lacked_a, n_lacked)")
+    # These have no common addition.
+    fewer = meet(lacked(F.col("nearest.far")), lacked(F.col("least_far")), "least(n_lacked_a - at_a, n_lacked - at)")
+    return stars.union(added).union(fewer).distinct()

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from stakescope.llm.components import connected_components
 from stakescope.llm.words import column
-from stakescope.staging import stage
+from stakescope.staging import stage, temporary_tables
 
 SEED = 42
 # Longer lists are resolved by midpoints, which cost about as much as so many comparisons.
@@ -127,9 +127,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame
     """
     if bits not in (2, 4, 6):
         raise ValueError(f"bits must be 2, 4 or 6, got {bits}")
-    known = stage(fingerprints(docs, words), "fingerprints")
-    prints = known.groupBy("fingerprint").agg(F.min("doc_id").alias("rep")).where("rep is not null")
-    prints = stage(prints, "distinct-fingerprints")
-    groups = connected_components(links(prints, bits)).toDF("rep", "parent")
-    named = prints.join(groups, "rep", "left").select("fingerprint", F.coalesce("parent", "rep").alias("component_id"))
-    return known.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    with temporary_tables(docs.sparkSession) as keep:
+        known = stage(fingerprints(docs, words), "fingerprints")
+        prints = known.groupBy("fingerprint").agg(F.min("doc_id").alias("rep")).where("rep is not null")
+        prints = stage(prints, "distinct-fingerprints")
+        groups = connected_components(links(prints, bits)).toDF("rep", "parent")
+        named = prints.join(groups, "rep", "left").select("fingerprint", F.coalesce("parent", "rep").alias("component_id"))
+        return keep(known.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id"))
