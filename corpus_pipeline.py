@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stakescope.llm import decontaminate, near_dedup, packing, quality, substring_dedup
 from stakescope.llm.tokens import tokenizer_path
-from stakescope.staging import stage
+from stakescope.staging import stage, temporary_tables
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,19 +21,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.good_documents(docs)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a number of their own as ``doc_id`` and their id as ``own_id``.
+def keyed(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as ``row``, each with a ``key`` of its own.
 
-    Ids may be missing or shared, so results find their way back to a row by its
-    number.  The numbers are written down, since another run may deal them anew.
+    That is its id, if all rows have one of their own.  Otherwise rows are numbered,
+    and the numbers are written down, since another run may deal them anew.
     """
-    own = docs.withColumnRenamed("doc_id", "own_id")
-    return stage(own.withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+    rows, ids = docs.agg(F.count("*"), F.countDistinct("doc_id")).first()
+    if rows == ids:
+        return docs.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("row"))
+    return stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "numbered")
 
 
-def with_own_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Numbered rows with their ids back in place and only ``columns``."""
-    return rows.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(columns)
+def texts(rows: DataFrame) -> DataFrame:
+    """What the operators look at: every row's key and text."""
+    return rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +44,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows that share an id are compared by their texts like any others.  Rows
     without an id are compared with nothing and stay, as do texts without words.
     """
-    rows = numbered(docs)
-    groups = near_dedup.near_duplicates(rows.where("own_id is not null")).select("doc_id", "component_id")
-    # The text settles which of several rows with the smallest id stays.
-    ids = rows.select("doc_id", "own_id", F.xxhash64("text").alias("digest"))
-    first = ids.join(groups, "doc_id").groupBy("component_id").agg(F.min(F.struct("own_id", "digest", "doc_id")).alias("first"))
-    kept = first.select("first.doc_id").union(rows.where("own_id is null").select("doc_id"))
-    return with_own_ids(rows.join(kept, "doc_id", "left_semi"), docs.columns)
+    rows = keyed(docs)
+    with temporary_tables(spark) as keep:
+        groups = near_dedup.near_duplicates(texts(rows.where("row.doc_id is not null"))).select(F.col("doc_id").alias("key"), "component_id")
+        # The text settles which of several rows with the smallest id stays.
+        ids = rows.select("key", F.col("row.doc_id").alias("own"), F.xxhash64("row.text").alias("digest"))
+        first = ids.join(groups, "key").groupBy("component_id").agg(F.min(F.struct("own", "digest", "key")).alias("first"))
+        kept = keep(first.select("first.key").union(rows.where("row.doc_id is null").select("key")))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,19 +60,22 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts without such passages stay as they are.  Documents of which nothing is
     left go.
     """
-    rows = numbered(docs)
-    cut = substring_dedup.remove_repeats(rows, window=50).where("n_removed > 0").select("doc_id", "kept")
-    joined = rows.join(cut, "doc_id", "left").where("kept is null or kept <> ''")
-    changed = {"text": F.coalesce("kept", "text")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept"))
-    return with_own_ids(joined.withColumns(changed), docs.columns)
+    rows = keyed(docs)
+    with temporary_tables(spark) as keep:
+        found = substring_dedup.remove_repeats(texts(rows), window=50).where("n_removed > 0")
+        cut = keep(found.select(F.col("doc_id").alias("key"), "kept"))
+    joined = rows.join(cut, "key", "left").where("kept is null or kept <> ''")
+    changed = {"text": F.coalesce("kept", "row.text"), "n_chars": F.when(F.col("kept").isNull(), F.col("row")["n_chars"]).otherwise(F.length("kept"))}
+    return joined.select(*(changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    clean = decontaminate.clean_documents(numbered(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return with_own_ids(clean, docs.columns)
+    rows = keyed(docs)
+    with temporary_tables(spark) as keep:
+        leaks = decontaminate.benchmark_leaks(texts(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+        leaked = keep(leaks.select(F.col("doc_id").alias("key")).distinct())
+    return rows.join(leaked, "key", "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,6 +95,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table; returns the packed pieces."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, work in STAGES:
-        docs = stage(work(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    with temporary_tables(spark) as keep:
+        for name, work in STAGES:
+            docs = stage(work(spark, docs, sf_dir), name.replace(" ", "-"))
+        return keep(docs)

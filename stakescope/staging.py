@@ -81,9 +81,9 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     _blocks().append(own)
 
     def keep(df: DataFrame) -> DataFrame:
-        at = _blocks().index(own)
-        inner = _blocks()[at:]
-        del _blocks()[at:]
+        depth = next(n for n, block in enumerate(_blocks()) if block is own)
+        inner = _blocks()[depth:]
+        del _blocks()[depth:]
         try:
             return stage(df, "kept")
         finally:
@@ -92,7 +92,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     try:
         yield keep
     finally:
-        _blocks().remove(own)
+        _blocks().pop()
         for path in own:
             place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
