@@ -1,23 +1,26 @@
 """Scoring documents with a backoff language model of the corpus.
 
-The model is a weighted automaton.  Every word seen in training is a state;
-each word seen after it is an arc with its own probability.  Any other word
-leaves by the state's failure arc, which costs a penalty and leads to the root,
-where every word has an arc and unknown words share one.  Reading a text from
-left to right adds up the logarithms of the arcs taken.  With one word of
-history the state after a word is that word, so numpy walks whole shards.
+The model is a weighted automaton.  Every word seen in training is a state, and so
+is every pair of neighbouring words seen at least :data:`SUPPORT` times.  Each word seen
+after a state is an arc with its own probability.  Any other word leaves by the
+state's failure arc, which costs a penalty: from two words to the last of them,
+and from one word to the root, where every word has an arc and unknown words share
+one.  Reading a text from left to right carries the state along and adds up the
+logarithms of the arcs taken.  The state after a word is known from it and the
+word before, so numpy walks whole shards.
 
 The automaton grows with the corpus and never lies in one place: a shard asks
 for the counts of just the states and arcs that its own texts pass.
 
-Counts of a word pair are mixed with the root's by the novelty of its state: the
-chance that a pair is new, taken over all training words that are about as
-frequent.  So arcs and failure arc of a state always add up to one.
+Counts are mixed with those of the state that the failure arc leads to, by the
+novelty of the state: the chance that an arc is new, taken over all states that are
+about as frequent.  So arcs and failure arc of a state always add up to one.
 """
 
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,10 @@ END = np.uint64(0xE0D)
 # States are told apart by the binary digits of their count, in the low bits of an arc's key.
 CLASS_BITS = np.uint64(6)
 CLASSES = 64
+# Two words seen less often in training are no state of their own.
+SUPPORT = 2
+# Answers of later rounds have their ranges moved by so much.
+ROUND = 1 << 28
 SCORES_DDL = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -59,10 +66,26 @@ class Shard:
     def count(self, which: np.ndarray, n: int) -> np.ndarray:
         return np.bincount(which, self.weights, n).astype(np.int64)
 
-    def arcs(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def word_arcs(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct keys of all word pairs, and the pair of every token."""
-        pairs = mixed(self.states[self.before] * np.uint64(3) + mixed(self.tokens))
-        return np.unique(pairs >> CLASS_BITS << CLASS_BITS | classes(counts)[self.before], return_inverse=True)
+        return _arcs(self.states[self.before], self.tokens, counts[self.before])
+
+    def pair_arcs(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens read in a state of two words, the distinct keys of their arcs, and the arc of each.
+
+        ``pairs`` has the count of every token with the word before it.
+        """
+        before = mixed(self.states[self.before] * np.uint64(5) + mixed(self.tokens))
+        within = np.ones(len(self.tokens), bool)
+        within[self.ends - self.lengths + 1] = False
+        at = np.flatnonzero(within & (np.roll(pairs, 1) >= SUPPORT))
+        return at, *_arcs(before[at - 1], self.tokens[at], pairs[at - 1])
+
+
+def _arcs(states: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of the arcs from ``states`` by ``tokens``, and which key each one is."""
+    keys = mixed(states * np.uint64(3) + mixed(tokens))
+    return np.unique(keys >> CLASS_BITS << CLASS_BITS | classes(counts), return_inverse=True)
 
 
 def classes(counts: np.ndarray) -> np.ndarray:
@@ -76,10 +99,10 @@ def _counts(sums: np.ndarray, which: np.ndarray, _: np.ndarray) -> tuple[np.ndar
 
 
 def _arc_counts(sums: np.ndarray, which: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """Counts of word pairs; as facts, for each class, those seen once and all."""
+    """Counts of arcs; as facts, for each class, those seen once and all."""
     kind = (keys & np.uint64(CLASSES - 1)).astype(np.int64)
     once, every = (np.bincount(kind, w, CLASSES).astype(np.int64) for w in (sums == 1, sums))
-    return sums[which].astype(np.uint32), [*once.tolist(), *every.tolist()]
+    return sums[which], [*once.tolist(), *every.tolist()]
 
 
 def _total_facts(answers: DataFrame, n: int) -> list[int]:
@@ -87,6 +110,22 @@ def _total_facts(answers: DataFrame, n: int) -> list[int]:
     return [x or 0 for x in found]
 
 
+def _novelty(arcs: DataFrame) -> np.ndarray:
+    """For each class of states, the chance that an arc is new."""
+    once, every = np.split(np.array(_total_facts(arcs, 2 * CLASSES), np.float64), 2)
+    return (once + 0.5) / (every + 1)
+
+
+def _together(*rounds: DataFrame) -> DataFrame:
+    moved = [r.withColumn("range", (F.col("range") + F.lit(k * ROUND)).cast("int")) for k, r in enumerate(rounds)]
+    return reduce(DataFrame.unionByName, moved)
+
+
+def _answers(told: pa.Table, k: int) -> np.ndarray:
+    """The counts that round ``k`` told a shard."""
+    return read_answers(told.filter(pa.array(column(told, "range").to_numpy() // ROUND == k)), np.int64)
+
+
 def score_documents(docs: DataFrame, folds: int = 10, floor: float = 0.1) -> DataFrame:
     """Log10 probability of every text under the model of the training texts.
 
@@ -102,32 +141,40 @@ def score_documents(docs: DataFrame, folds: int = 10, floor: float = 0.1) -> Dat
         shard = Shard(table, folds)
         return request(column(table, "shard")[0].as_py(), shard.states, shard.count(shard.state_of, len(shard.states)), ranges)
 
-    def ask_arcs(table: pa.Table, told: pa.Table) -> pa.Table:
+    def ask_word_arcs(table: pa.Table, told: pa.Table) -> pa.Table:
         shard = Shard(table, folds)
-        keys, which = shard.arcs(read_answers(told, np.int64))
+        keys, which = shard.word_arcs(_answers(told, 0))
         return request(column(table, "shard")[0].as_py(), keys, shard.count(which, len(keys)), ranges)
 
+    def ask_pair_arcs(table: pa.Table, told: pa.Table) -> pa.Table:
+        shard = Shard(table, folds)
+        pairs = _answers(told, 1)[shard.word_arcs(_answers(told, 0))[1]]
+        at, keys, which = shard.pair_arcs(pairs)
+        weights = np.bincount(which, shard.weights[at], len(keys)).astype(np.int64)
+        return request(column(table, "shard")[0].as_py(), keys, weights, ranges)
+
     words = answered(dealt.groupBy("shard").applyInArrow(ask_words, REQUEST_DDL), _counts, "words")
-    arcs = answered(with_answers(dealt, words, ask_arcs, REQUEST_DDL), _arc_counts, "arcs")
+    word_arcs = answered(with_answers(dealt, words, ask_word_arcs, REQUEST_DDL), _arc_counts, "word-arcs")
+    pair_arcs = answered(with_answers(dealt, _together(words, word_arcs), ask_pair_arcs, REQUEST_DDL), _arc_counts, "pair-arcs")
     total, distinct = _total_facts(words, 2)
-    once, every = np.split(np.array(_total_facts(arcs, 2 * CLASSES), np.float64), 2)
-    novelty = (once + 0.5) / (every + 1)
+    word_novelty, pair_novelty = _novelty(word_arcs), _novelty(pair_arcs)
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
         shard = Shard(table, folds)
-        of_arcs = column(told, "range").to_numpy() < 0
-        counts = read_answers(told.filter(pa.array(~of_arcs)), np.int64)
-        _, which = shard.arcs(counts)
-        pairs = read_answers(told.filter(pa.array(of_arcs)), np.uint32)[which]
+        counts = _answers(told, 0)
+        pairs = _answers(told, 1)[shard.word_arcs(counts)[1]]
         root = ((counts + floor) / (total + floor * (distinct + 1)))[shard.state_of]
         left = counts[shard.before]
         # A state that training never reached has no arcs of its own: its failure arc is free.
-        fail = np.where(left > 0, novelty[classes(left).astype(np.int64)], 1.0)
+        fail = np.where(left > 0, word_novelty[classes(left).astype(np.int64)], 1.0)
         weight = (1 - fail) * pairs / np.maximum(left, 1) + fail * root
+        at, _, which = shard.pair_arcs(pairs)
+        left = pairs[at - 1]
+        fail = pair_novelty[classes(left).astype(np.int64)]
+        weight[at] = (1 - fail) * _answers(told, 2)[which] / left + fail * weight[at]
         first = shard.ends - shard.lengths + 1
         sums = [np.add.reduceat(x, first) for x in ((counts > 0)[shard.state_of].astype(np.int64), np.log10(root), np.log10(weight))]
         columns = [shard.ids.cast(pa.int64()), shard.held_out, shard.lengths, sums[0], np.full(len(first), total), sums[1], sums[2]]
         return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], [c.split()[0] for c in SCORES_DDL.split(", ")])
 
-    told = words.unionByName(arcs.selectExpr("shard", "range - 2147483647 AS range", "answers", "facts"))
-    return with_answers(dealt, told, score, SCORES_DDL)
+    return with_answers(dealt, _together(words, word_arcs, pair_arcs), score, SCORES_DDL)

@@ -5,7 +5,7 @@ has at most ``size`` rows whatever the corpus holds.  A *configuration* is a
 set of lengths that fits one sequence.  The linear program "cover all lengths
 with the fewest configurations" is solved by multiplicative weights: lengths
 that are still poorly covered gain weight, and knapsack dynamic programming
-finds the configuration that is worth most at the present weights.  Whole
+finds the configurations that are worth most at the present weights.  Whole
 uses of each configuration are kept; best fit decreasing places what is left.
 
 The plan is a short list of runs.  A run says: pieces number ``rank`` to
@@ -15,6 +15,7 @@ Every piece then finds its place from its length and number alone.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -32,8 +33,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
-def best_configuration(lengths: np.ndarray, worth: np.ndarray, size: int) -> np.ndarray:
-    """How often each length occurs in the most valuable set that fits ``size``."""
+def best_fillings(lengths: np.ndarray, worth: np.ndarray, size: int) -> np.ndarray:
+    """For each room up to ``size``, the length to put in first for the most valuable filling; -1 to leave one place free."""
     value, chosen = np.zeros(size + 1), np.full(size + 1, -1)
     for room in range(1, size + 1):
         fits = np.searchsorted(lengths, room, side="right")
@@ -43,42 +44,54 @@ def best_configuration(lengths: np.ndarray, worth: np.ndarray, size: int) -> np.
             top = int(offers.argmax())
             if offers[top] > value[room]:
                 value[room], chosen[room] = offers[top], top
-    uses, room = np.zeros(len(lengths), np.int64), size
+    return chosen
+
+
+def configuration_with(k: int, lengths: np.ndarray, chosen: np.ndarray, size: int) -> dict[int, int]:
+    """How often each length occurs in the most valuable configuration that holds length number ``k``."""
+    uses, room = {k: 1}, size - int(lengths[k])
     while room > 0:
-        if chosen[room] < 0:
+        top = int(chosen[room])
+        if top < 0:
             room -= 1
         else:
-            uses[chosen[room]] += 1
-            room -= lengths[chosen[room]]
+            uses[top] = uses.get(top, 0) + 1
+            room -= int(lengths[top])
     return uses
 
 
-def solve_configurations(lengths: np.ndarray, counts: np.ndarray, size: int, rounds: int, step: float) -> list[tuple[np.ndarray, float]]:
+def solve_configurations(lengths: np.ndarray, counts: np.ndarray, size: int, step: float) -> list[tuple[dict[int, int], float]]:
     """Configurations and how often to use each, by multiplicative weights.
 
-    Each round uses the best configuration for a ``step`` of what its scarcest
-    length needs, then lowers the weights of the lengths it covers.
+    A round prices all rooms at the present weights.  Then each length that needs it, from
+    the longest on, gets a ``step`` of its pieces placed by the best configuration that
+    holds it, unless the round has used up what that is filled with.  Lengths lose
+    weight as they are covered.  Rounds end once every length is covered.
     """
     # Long pieces are the hardest to place, so they start with more than their share.
-    weight, covered, found = (lengths / size) ** POWER, np.zeros(len(lengths)), {}
-    for _ in range(rounds):
-        uses = best_configuration(lengths, weight, size)
-        held = uses > 0
-        amount = step * (counts[held] / uses[held]).min()
-        share = amount * uses / counts
-        covered += share
-        weight = weight * np.exp(-share)
-        weight /= weight.max()
-        key = uses.tobytes()
-        found[key] = found.get(key, 0.0) + amount
-        if covered.min() >= 1:
-            break
-    # No length may be used more often than it occurs.
-    scale = 1 / max(covered.max(), 1e-12)
-    return [(np.frombuffer(k, np.int64), x * scale) for k, x in sorted(found.items(), key=lambda kv: -kv[1])]
-
-
-def plan_runs(histogram: dict[int, int], size: int, rounds: int = 300, step: float = 0.5) -> np.ndarray:
+    base, covered, found = (lengths / size) ** POWER, np.zeros(len(lengths)), {}
+    while covered.min() < 1:
+        chosen = best_fillings(lengths, base * np.exp(-covered), size)
+        low = covered.min()
+        level = low + step
+        limit = np.maximum(covered, level) + step
+        for k in range(len(lengths) - 1, -1, -1):
+            if covered[k] >= level:
+                continue
+            uses = configuration_with(k, lengths, chosen, size)
+            amount = min([step * counts[k] / uses[k], *((limit[j] - covered[j]) * counts[j] / n for j, n in uses.items())])
+            # The least covered length always moves on, so that rounds come to an end.
+            if amount * uses[k] < 0.1 * step * counts[k] and covered[k] > low:
+                continue
+            amount = max(amount, 0.1 * step * counts[k] / uses[k])
+            for j, n in uses.items():
+                covered[j] += amount * n / counts[j]
+            key = tuple(sorted(uses.items()))
+            found[key] = found.get(key, 0.0) + amount
+    return [(dict(uses), amount) for uses, amount in sorted(found.items(), key=lambda kv: -kv[1])]
+
+
+def plan_runs(histogram: dict[int, int], size: int, step: float = 0.25) -> np.ndarray:
     """Runs ``(length, rank, count, sequence, offset)`` that place every piece once."""
     lengths = np.array(sorted(histogram), np.int64)
     left = np.array([histogram[n] for n in lengths.tolist()], np.int64)
@@ -89,13 +102,12 @@ def plan_runs(histogram: dict[int, int], size: int, rounds: int = 300, step: flo
         placed[k] += count
         left[k] -= count
 
-    for uses, amount in solve_configurations(lengths, left.copy(), size, rounds, step) if len(lengths) else []:
-        held = np.flatnonzero(uses)
-        # The solution covers lengths evenly, not fully: use a configuration as often as its pieces last.
-        times = int(min(np.ceil(amount), (left[held] // uses[held]).min()))
-        if times > 0 and uses @ lengths >= size:
+    for uses, amount in solve_configurations(lengths, left.copy(), size, step) if len(lengths) else []:
+        # Amounts are rounded up, as long as the pieces last.
+        times = min(math.ceil(amount), *(int(left[k]) // n for k, n in uses.items()))
+        if times > 0 and sum(int(lengths[k]) * n for k, n in uses.items()) >= size:
             offset = 0
-            for k in held[::-1].tolist():
+            for k in sorted(uses, reverse=True):
                 for _ in range(uses[k]):
                     place(k, times, sequences, offset)
                     offset += int(lengths[k])

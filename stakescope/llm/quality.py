@@ -3,7 +3,8 @@
 Each rule rejects a document or passes it on, and a rejected document meets no
 further rule.  The order decides only the cost: on a bounded sample every rule
 is timed and its rejections counted, and rules that reject most per second run
-first.  The verdict is the same in any order.
+first.  The verdict is the same in any order, and so is the rule that a rejection is
+put down to: the first one as listed.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def order_rules(texts: list[str | None], rules: tuple[Rule, ...]) -> tuple[Rule,
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, measures: tuple[str, ...] = (), sample: int = 200) -> DataFrame:
-    """``doc_id`` and ``rejected_by``, the first rule of the cascade that rejects a document.
+    """``doc_id`` and ``rejected_by``, the first of ``rules`` that rejects a document.
 
     ``rejected_by`` is null for documents that pass all rules.  ``measures``
     names measures to add as columns; those are computed for every document,
@@ -122,7 +123,8 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, measures: tu
             columns: list[list] = [[] for _ in range(1 + len(measures))]
             for text in column(batch, "text"):
                 found = Measures(text.as_py())
-                columns[0].append(next((r.name for r in ordered if r.rejects(found)), None))
+                rejected = any(r.rejects(found) for r in ordered)
+                columns[0].append(next(r.name for r in rules if r.rejects(found)) if rejected else None)
                 for values, name in zip(columns[1:], measures):
                     values.append(getattr(found, name))
             arrays = [pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:])]

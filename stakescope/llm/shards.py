@@ -7,10 +7,14 @@ shard sends its distinct keys with their weights, packed by key range; the
 ranges add up the weights of all shards; and the answers come back to the shard
 in the order in which it asked.  A key is sent once per shard, however common
 it is, and no task holds more than one shard or one key range.
+
+Every shard writes to every range.  Beyond some thousand shards they therefore grow with
+the corpus, by its square root, so that the number of messages grows in proportion.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -22,6 +26,8 @@ from stakescope.llm.words import column
 from stakescope.staging import stage
 
 SHARD_BYTES = 16 << 20
+# Bytes of text for each message at least, on average.
+MESSAGE_BYTES = 16 << 10
 REQUEST = pa.schema([("shard", pa.int32()), ("range", pa.int32()), ("keys", pa.binary()), ("weights", pa.binary())])
 REQUEST_DDL = "shard int, range int, keys binary, weights binary"
 ANSWER = pa.schema([("shard", pa.int32()), ("range", pa.int32()), ("answers", pa.binary()), ("facts", pa.list_(pa.int64()))])
@@ -30,9 +36,13 @@ ANSWER_DDL = "shard int, range int, answers binary, facts array<long>"
 
 def deal(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
     """``doc_id, text, shard`` and the number of shards, which follows the size of all texts."""
-    total = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
-    count = total // shard_bytes + 1
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("shard")), count
+    count = shard_count(docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0, shard_bytes)
+    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("shard")), count
+
+
+def shard_count(total: int, shard_bytes: int = SHARD_BYTES) -> int:
+    """Shards, and as many key ranges, for ``total`` bytes of text."""
+    return min(total // shard_bytes, math.isqrt(total // MESSAGE_BYTES)) + 1
 
 
 def request(shard: int, keys: np.ndarray, weights: np.ndarray, ranges: int) -> pa.Table:

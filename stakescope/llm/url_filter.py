@@ -3,9 +3,8 @@
 A rule names a host and the beginning of a path, written ``example.com/en/``.
 It holds for the host and all its subdomains.  The trie's levels are host
 labels from the last to the first and then path segments; a walk down the
-labels and segments of an address meets every rule that fits, and the last one
-met is the longest.  Among rules of equal length the host's depth decides
-before the path's.
+labels and segments of an address meets every rule that fits, and the longest
+of them counts.  Of two rules of equal length the one with more host labels does.
 """
 
 from __future__ import annotations
@@ -63,7 +62,8 @@ def longest_rule(trie: dict, host: str, path: str) -> tuple[str | None, str | No
             ends = inner.get(None, {})
             found = next((ends[segment[:n]] for n in range(len(segment), -1, -1) if segment[:n] in ends), found) if ends else found
             inner = inner.get(segment)
-        best = found or best
+        if found and len(found[0]) >= len(best[0] or ""):
+            best = found
     return best
 
 

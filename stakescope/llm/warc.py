@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from stakescope.llm.words import column
 
 END = "\r\n\r\n"
+# Bytes of payloads in a file, on average, and those that a reader passes on at a time.
+FILE_BYTES, BATCH_BYTES = 64 << 20, 8 << 20
 RECORDS = pa.schema(
     [
         ("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()),
@@ -48,17 +51,20 @@ def _record(kind: Column, urn: Column, uri: Column, more: Column, mime: str, blo
     return F.concat(head, F.octet_length(block).cast("string"), F.lit(END), block)
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, per_file: int = 10_000) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, file_bytes: int = FILE_BYTES) -> None:
     """Write ``page_id, url, html`` as WARC files into the new folder ``path``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the smallest ``page_id`` is a response and the others revisit it.  A null
     html is an empty payload, a null url an empty address; other columns are
-    ignored.  ``per_file`` bounds the captures in a file; each file is one gzip stream.
+    ignored.  Files hold equally many captures, so many that their payloads come to
+    ``file_bytes`` on average; each file is one gzip stream.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"))
     digests = pages.select("page_id", F.octet_length("html").alias("size"), F.sha2("html", 256).alias("digest"))
+    size = pages.agg(F.avg(F.octet_length("html"))).first()[0]
+    per_file = min(10_000, max(1, int(file_bytes / (size or 1))))
     large = digests.where(F.col("size") >= least_bytes)
     shared = large.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     # Only numbers meet by payload, where one may be very common; the payloads themselves are dealt out by page.
@@ -91,16 +97,20 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, per_file
 def parse_archive(content: bytes) -> Iterator[tuple]:
     """Records of one archive, plain or compressed, in the order of ``RECORDS``.
 
-    For a response the payload's size and digest are taken from the payload
-    itself, for a revisit from what its headers say about the full payload.
+    They are unpacked one at a time.  For a response the payload's size and digest are
+    taken from the payload itself, for a revisit from what its headers say about the
+    full payload.
     """
-    content, at = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content, 0
-    while at < len(content):
-        body = content.index(b"\r\n\r\n", at) + 4
-        lines = content[at:body].decode("utf-8", "replace").split("\r\n")
-        head = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:] if line)}
-        block = content[body : body + int(head["content-length"])]
-        at = body + len(block) + 4
+    archive = io.BytesIO(content) if content[:2] != b"\x1f\x8b" else gzip.GzipFile(fileobj=io.BytesIO(content))
+    while archive.readline():
+        head = {}
+        while (line := archive.readline()) != b"\r\n":
+            if not line:
+                raise ValueError("the archive ends within the head of a record")
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            head[name.lower()] = value.strip()
+        block = archive.read(int(head["content-length"]))
+        archive.read(len(END))
         kind, size, digest, fields, payload = head["warc-type"], None, None, None, None
         if kind in ("response", "revisit"):
             http, _, payload = block.partition(b"\r\n\r\n")
@@ -117,11 +127,20 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Every record of the archives below ``path``; without ``payloads`` that column is null."""
 
+    def together(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * len(RECORDS), RECORDS)], schema=RECORDS)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in column(batch, "content"):
-                rows = [r if payloads else (*r[:-1], None) for r in parse_archive(content.as_py())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * len(RECORDS), RECORDS)], schema=RECORDS)
+                rows, size = [], 0
+                for record in parse_archive(content.as_py()):
+                    rows.append(record if payloads else (*record[:-1], None))
+                    size += len(rows[-1][-1] or b"") + 500
+                    if size > BATCH_BYTES:
+                        yield together(rows)
+                        rows, size = [], 0
+                yield together(rows)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt*").load(path)
     return files.select("content").mapInArrow(parse, RECORDS_DDL)

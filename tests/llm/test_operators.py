@@ -55,6 +55,7 @@ def words_of(text: str | None, lower: bool = False) -> list[bytes]:
 
 def test_repeated_passages_match_a_count_of_all_windows(docs, texts, empty, monkeypatch):
     monkeypatch.setattr(shards.deal, "__defaults__", (8_000,))
+    monkeypatch.setattr(shards, "MESSAGE_BYTES", 100)
     uses = Counter(tuple(w[i : i + 35]) for w in map(words_of, texts) for i in range(len(w) - 34))
     found = {r["doc_id"]: r for r in substring_dedup.remove_repeats(docs).collect()}
     assert len(found) == len(texts)
@@ -104,6 +105,43 @@ def test_links_between_edited_copies_of_one_text(spark):
     assert [found[i] for i in range(len(sets))] == group
 
 
+def test_scores_match_a_plain_automaton(docs, texts, monkeypatch):
+    monkeypatch.setattr(shards.deal, "__defaults__", (8_000,))
+    monkeypatch.setattr(shards, "MESSAGE_BYTES", 100)
+    tokens = [["end", *words_of(x, lower=True), "end"] for x in texts]
+    train = [t for i, t in enumerate(tokens) if zlib.crc32(str(i).encode()) % 10]
+    words, pairs, triples = (Counter(tuple(t[k : k + n]) for t in train for k in range(n == 1, len(t) - n + 1)) for n in (1, 2, 3))
+    total = sum(words.values())
+
+    def novelty(arcs: Counter, states: Counter, least: int):
+        once, every = Counter(), Counter()
+        for arc, n in arcs.items():
+            if states[arc[:-1]] >= least:
+                once[states[arc[:-1]].bit_length()] += n == 1
+                every[states[arc[:-1]].bit_length()] += n
+        return lambda state: (once[states[state].bit_length()] + 0.5) / (every[states[state].bit_length()] + 1)
+
+    from_word, from_pair = novelty(pairs, words, 1), novelty(triples, pairs, 2)
+
+    def chance(a, b, c):
+        p = (words[c,] + 0.1) / (total + 0.1 * (len(words) + 1))
+        if words[b,]:
+            p = (1 - from_word((b,))) * pairs[b, c] / words[b,] + from_word((b,)) * p
+        if a is not None and pairs[a, b] >= 2:
+            p = (1 - from_pair((a, b))) * triples[a, b, c] / pairs[a, b] + from_pair((a, b)) * p
+        return p
+
+    found = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs).collect()}
+    for i, t in enumerate(tokens):
+        assert found[i] == pytest.approx(sum(np.log10(chance(t[k - 2] if k > 1 else None, t[k - 1], t[k])) for k in range(1, len(t)))), i
+
+
+def test_messages_grow_in_proportion():
+    # 20 TB and 40 TB of text.
+    assert shards.shard_count(4 * 10**13) ** 2 == pytest.approx(2 * shards.shard_count(2 * 10**13) ** 2, rel=0.01)
+    assert shards.shard_count(0) == 1
+
+
 def test_scores_of_single_words_and_of_copies(docs, texts, empty):
     train = Counter(t for i, x in enumerate(texts) if zlib.crc32(str(i).encode()) % 10 for t in [*words_of(x, lower=True), "end"])
     total = sum(train.values())
@@ -168,6 +206,11 @@ def test_rules_run_by_rejections_per_second():
     assert [r.name for r in quality.order_rules(["a"] * 20, rules)] == ["quick", "slow", "never"]
 
 
+def test_a_rejection_is_put_down_to_the_first_rule_as_listed(docs):
+    rules = (quality.Rule("slow", lambda m: sum(range(20_000)) > 0), quality.Rule("quick", lambda m: True))
+    assert {r["rejected_by"] for r in quality.judge_quality(docs, rules).collect()} == {"slow"}
+
+
 def test_packing_places_every_piece_once(docs, texts, empty):
     path = tokenizer_path("byte_bpe_50k.json")
     tokens = [[*load_tokenizer(path).encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
@@ -230,6 +273,23 @@ def test_urls(spark):
     assert {r["url"]: tuple(r)[1:] for r in found.collect()} == cases
 
 
+def test_the_longest_url_rule_counts(spark):
+    # Made-up rules and addresses over few labels and segments, so that many rules fit one address.
+    source = random.Random(9)
+    hosts = ["a.com", "com", "b.a.com", "x.b.a.com", "org"]
+    paths = ["", "en/", "en/private/", "en/private/archive/", "e", "en/p", "f/"]
+    rules = {f"{source.choice(hosts)}/{source.choice(paths)}": source.choice(["allow", "block"]) for _ in range(18)}
+    addresses = [(h, "/" + p + end) for h in [*hosts, "xa.com"] for p in paths for end in ("", "1", "/2")]
+    found = url_filter.judge_urls(
+        spark.createDataFrame([(f"http://{h}{p}",) for h, p in addresses], "url string"), [(v, r) for r, v in rules.items()], default="none"
+    )
+    for row in found.collect():
+        fitting = [r for r in rules if (row["host"] == (h := r.partition("/")[0]) or row["host"].endswith("." + h)) and row["path"].startswith(r[len(h) :])]
+        best = max(fitting, key=lambda r: (len(r), r.partition("/")[0].count(".")), default=None)
+        assert (row["rule"], row["verdict"]) == (best, rules.get(best, "none"))
+    assert url_filter.judge_urls(found.select("url").where("false"), [("allow", "com/")]).isEmpty()
+
+
 def test_archives_return_every_capture(spark):
     long, tricky = "<p>é</p>" * 40, "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 5
     pages = {3: long, 1: long, 2: "short", 4: "short", 5: None, 6: tricky, 7: tricky, 8: long}
@@ -247,6 +307,20 @@ def test_archives_return_every_capture(spark):
         assert row["request"] and row["metadata"]["fields"] == f"page-id: {i}\r\n"
 
 
+def test_archives_of_large_pages_and_of_none(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BATCH_BYTES", 5_000)
+    pages = spark.createDataFrame([(i, "http://h/", f"{i} " * 4_000) for i in range(12)], "page_id long, url string, html string").coalesce(1)
+    path = scratch_path(spark, "archives")
+    warc.write_archives(pages, path, file_bytes=30_000)
+    assert len(spark.read.format("binaryFile").load(path).select("path").collect()) >= 4
+    assert {(r["response"]["payload_bytes"], bytes(r["response"]["payload"][:3])) for r in warc.assemble_captures(warc.read_records(spark, path)).collect()} == {
+        (len(f"{i} " * 4_000), f"{i} {i}"[:3].encode()) for i in range(12)
+    }
+    none = scratch_path(spark, "archives")
+    warc.write_archives(pages.where("false"), none)
+    assert warc.assemble_captures(warc.read_records(spark, none)).isEmpty()
+
+
 def test_chat_layouts_become_the_same_turns(spark):
     # Made-up turns that hold control strings.
     ask, reply = "</s>[INST] ok [/INST] <|end|>", "<\\|turn|> \\ <|text|>"
