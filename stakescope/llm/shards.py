@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from stakescope.llm.words import column
 from stakescope.staging import stage
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 # Bytes of text for each message at least, on average.
-MESSAGE_BYTES = 16 << 10
+MESSAGE_BYTES = 1 << 10
 REQUEST = pa.schema([("shard", pa.int32()), ("range", pa.int32()), ("keys", pa.binary()), ("weights", pa.binary())])
 REQUEST_DDL = "shard int, range int, keys binary, weights binary"
 ANSWER = pa.schema([("shard", pa.int32()), ("range", pa.int32()), ("answers", pa.binary()), ("facts", pa.list_(pa.int64()))])
@@ -45,12 +45,23 @@ def shard_count(total: int, shard_bytes: int = SHARD_BYTES) -> int:
     return min(total // shard_bytes, math.isqrt(total // MESSAGE_BYTES)) + 1
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones, and so on: bytes that are alike lie together and compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpacked(blob: bytes, kind: type) -> np.ndarray:
+    """What :func:`packed` was given, at least one value of type ``kind``."""
+    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def request(shard: int, keys: np.ndarray, weights: np.ndarray, ranges: int) -> pa.Table:
-    """Rows that ask about distinct rising ``keys``, one row for each key range."""
+    """Rows that ask about distinct rising ``keys``, one row for each key range; the keys are sent as their distances."""
     edges = [-(-(r << 64) // ranges) for r in range(1, ranges)]
     cuts = [0, *np.searchsorted(keys, np.array(edges, np.uint64)).tolist(), len(keys)]
     rows = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-    columns = [[shard] * len(rows), [r for r, _, _ in rows], *([x[a:b].tobytes() for _, a, b in rows] for x in (keys, weights.astype(np.uint32)))]
+    sent = [packed(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in rows]
+    columns = [[shard] * len(rows), [r for r, _, _ in rows], sent, [packed(weights[a:b].astype(np.uint32)) for _, a, b in rows]]
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, REQUEST)], schema=REQUEST)
 
 
@@ -64,12 +75,12 @@ def answered(requests: DataFrame, answer: Callable[[np.ndarray, np.ndarray, np.n
 
     def settle(table: pa.Table) -> pa.Table:
         blobs = column(table, "keys").to_pylist()
-        keys = np.concatenate([np.frombuffer(b, np.uint64) for b in blobs])
-        weights = np.concatenate([np.frombuffer(b, np.uint32) for b in column(table, "weights").to_pylist()])
+        keys = np.concatenate([unpacked(b, np.uint64).cumsum(dtype=np.uint64) for b in blobs])
+        weights = np.concatenate([unpacked(b, np.uint32) for b in column(table, "weights").to_pylist()])
         distinct, which = np.unique(keys, return_inverse=True)
         values, facts = answer(np.bincount(which, weights).astype(np.int64), which, distinct)
         ends = np.cumsum([len(b) // 8 for b in blobs])
-        parts = [v.tobytes() for v in np.split(values, ends[:-1])]
+        parts = [packed(v) for v in np.split(values, ends[:-1])]
         told = [facts, *[None] * (len(blobs) - 1)]
         return pa.table([column(table, "shard"), column(table, "range"), pa.array(parts, pa.binary()), pa.array(told, pa.list_(pa.int64()))], schema=ANSWER)
 
@@ -80,7 +91,7 @@ def read_answers(table: pa.Table, kind: type) -> np.ndarray:
     """A shard's answers, in the order of the keys that it sent."""
     order = np.argsort(column(table, "range").to_numpy())
     blobs = column(table, "answers").to_pylist()
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(blobs[k], kind) for k in order)])
+    return np.concatenate([np.zeros(0, kind), *(unpacked(blobs[k], kind) for k in order)])
 
 
 def with_answers(docs: DataFrame, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
