@@ -36,6 +36,8 @@ CLASS_BITS = np.uint64(6)
 CLASSES = 64
 # Two words seen less often in training are no state of their own.
 SUPPORT = 2
+# Larger shards send a common word pair less often.
+SHARD_BYTES = 16 << 20
 # Answers of later rounds have their ranges moved by so much.
 ROUND = 1 << 28
 SCORES_DDL = (
@@ -135,7 +137,7 @@ def score_documents(docs: DataFrame, folds: int = 10, floor: float = 0.1) -> Dat
     ``base_score`` uses single words only, with ``floor`` added to every count.
     A null or empty text is just its end.  Repeated rows train and score each.
     """
-    dealt, ranges = deal(docs)
+    dealt, ranges = deal(docs, SHARD_BYTES)
 
     def ask_words(table: pa.Table) -> pa.Table:
         shard = Shard(table, folds)

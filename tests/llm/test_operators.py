@@ -106,7 +106,7 @@ def test_links_between_edited_copies_of_one_text(spark):
 
 
 def test_scores_match_a_plain_automaton(docs, texts, monkeypatch):
-    monkeypatch.setattr(shards.deal, "__defaults__", (8_000,))
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 8_000)
     monkeypatch.setattr(shards, "MESSAGE_BYTES", 100)
     tokens = [["end", *words_of(x, lower=True), "end"] for x in texts]
     train = [t for i, t in enumerate(tokens) if zlib.crc32(str(i).encode()) % 10]
