@@ -43,6 +43,34 @@ def parse_amount_text(text: Column) -> Column:
     return F.when(amount_text_valid(text) & text.isNotNull(), core.try_cast(AMOUNT_TYPE))
 
 
+# Clear amounts in other spellings: a decimal comma, or digits grouped in threes before a decimal mark.
+CLEAR_AMOUNT_PATTERN = (
+    r"^-?([0-9]+([.,][0-9]{1,2})?"
+    r"|[0-9]{1,3}(,[0-9]{3})+\.[0-9]{1,2}"
+    r"|[0-9]{1,3}(\.[0-9]{3})+,[0-9]{1,2}"
+    r"|[0-9]{1,3}([ \u00a0\u202f][0-9]{3})+[.,][0-9]{1,2})\z"
+)
+CURRENCY = "PLN"
+
+
+def clear_amount(text: Column) -> Column:
+    """The amount that ``text`` clearly means though it is spelt differently, else NULL.
+
+    Outer white space, full-width digits and one leading or trailing currency
+    code are allowed, as are decimal commas and grouped digits.  Without a decimal
+    mark, ``12,500`` could mean two amounts, so it is not clear.
+    """
+    core = F.translate(F.regexp_replace(text, r"(?U)^\s+|\s+\z", ""), "０１２３４５６７８９", "0123456789")
+    leading = rf"(?iU)^{CURRENCY}\s*"
+    core = F.when(core.rlike(leading), F.regexp_replace(core, leading, "")).otherwise(
+        F.regexp_replace(core, rf"(?iU)\s*{CURRENCY}\z", "")
+    )
+    places = r"[.,]([0-9]{1,2})\z"
+    whole = F.regexp_replace(F.regexp_replace(core, places, ""), "[^0-9-]", "")
+    plain = F.concat(whole, F.when(core.rlike(places), F.concat(F.lit("."), F.regexp_extract(core, places, 1))).otherwise(""))
+    return F.when(core.rlike(CLEAR_AMOUNT_PATTERN), parse_amount_text(plain))
+
+
 def amount_above(amount: Column, threshold) -> Column:
     """``amount > threshold`` against an exact decimal literal.
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import amount_text_valid, parse_amount_text
 from stakescope.operators.joins import MAX_BROADCAST_KEYS, hot_key_join
 from stakescope.operators.ordering import number_rows
-from stakescope.schema import DEFAULT_IS_FRAUD
+from stakescope.schema import AMOUNT_TYPE, DEFAULT_IS_FRAUD
 from stakescope.staging import stage
 
 LINE_KEY = ("batch_id", "line_no")
@@ -54,13 +54,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _arrivals(files: list[DataFrame]) -> DataFrame:
+    """All rows of ``files``, with their ``file_no`` from 1."""
+    return reduce(DataFrame.unionByName, [f.withColumn("file_no", F.lit(n)) for n, f in enumerate(files, 1)])
+
+
 def first_arrivals(files: list[DataFrame]) -> DataFrame:
     """One row per line of several files: its copy that arrived first.
 
     That is the copy in the earliest file, there with the lowest ``arrival_id``.
     Adds ``file_no``, counted from 1.
     """
-    rows = reduce(DataFrame.unionByName, [f.withColumn("file_no", F.lit(n)) for n, f in enumerate(files, 1)])
+    rows = _arrivals(files)
     values = ["file_no", "arrival_id", "user_id", "amount_text", "is_fraud", "transaction_date", "received_at"]
     return rows.groupBy(*LINE_KEY).agg(F.min(F.struct(*values)).alias("_f")).select(*LINE_KEY, "_f.*")
 
@@ -72,23 +77,31 @@ def unknown_users(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     return users.join(ids, "user_id", "left_anti")
 
 
-def validate_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``lines`` with ``reason``: NULL when accepted, else why it is rejected.
+def mark_unknown_users(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``lines`` with ``unknown``: true where a non-null user is no account id.
 
-    ``bad_amount`` takes precedence over ``unknown_user``; a NULL user is no
-    reason.  Unknown users are found on distinct ids and joined back by
+    Unknown users are found on distinct ids and joined back by
     broadcast when few, so a hot account is never shuffled to one task.
     """
-    missing = stage(unknown_users(lines, accounts), "unknown-users").withColumn("_unknown", F.lit(True))
+    missing = stage(unknown_users(lines, accounts), "unknown-users").withColumn("unknown", F.lit(True))
     if missing.count() <= MAX_BROADCAST_KEYS:
         flagged = lines.join(F.broadcast(missing), "user_id", "left")
     else:
         flagged = hot_key_join(lines, missing, "user_id", "left")
+    return flagged.withColumn("unknown", F.coalesce(F.col("unknown"), F.lit(False)))
+
+
+def validate_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``lines`` with ``reason``: NULL when accepted, else why it is rejected.
+
+    ``bad_amount`` takes precedence over ``unknown_user``; a NULL user is no
+    reason.
+    """
     reason = (
         F.when(~amount_text_valid(F.col("amount_text")), F.lit(BAD_AMOUNT))
-        .when(F.coalesce(F.col("_unknown"), F.lit(False)), F.lit(UNKNOWN_USER))
+        .when(F.col("unknown"), F.lit(UNKNOWN_USER))
     )
-    return flagged.withColumn("reason", reason).drop("_unknown")
+    return mark_unknown_users(lines, accounts).withColumn("reason", reason).drop("unknown")
 
 
 def quarantined_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -135,3 +148,42 @@ def accepted_rows(checked: DataFrame, base: DataFrame, order=LINE_ORDER) -> Data
     return numbered.select(
         *LINE_KEY, "id", "user_id", "amount", "transaction_date", "is_fraud", "amount_text", "received_at"
     )
+
+
+def first_and_last_deliveries(files: list[DataFrame], accounts: DataFrame) -> DataFrame:
+    """What the first and the last valid delivery of each line say, as ``held`` and ``latest``.
+
+    Deliveries are ordered by file, then ``arrival_id``.  One without a valid amount or with
+    an unknown user does not count: ``held`` is NULL if the very first one is such.
+    """
+    rows = mark_unknown_users(_arrivals(files), accounts).withColumn("amount", parse_amount_text(F.col("amount_text")))
+    counts = F.col("amount").isNotNull() & ~F.col("unknown")
+    place = F.struct("file_no", "arrival_id")
+    return rows.groupBy(*LINE_KEY).agg(
+        F.min_by(F.when(counts, F.struct("user_id", "amount")), place).alias("held"),
+        F.max_by(F.struct("user_id", "amount", "received_at"), F.when(counts, place)).alias("latest"),
+    )
+
+
+def correcting_entries(lines: DataFrame) -> DataFrame:
+    """The entries that turn what is ``held`` of each line into its ``latest`` delivery.
+
+    A ``reversal`` takes back the held amount from its user, and a ``booking`` enters the
+    latest one.  Lines that stand as delivered have none; lines of which nothing
+    is held have no reversal.
+    """
+    held, latest = F.col("held"), F.col("latest")
+    same = held.isNotNull() & held["user_id"].eqNullSafe(latest["user_id"]) & (held["amount"] == latest["amount"])
+
+    def entry(kind: str, user: Column, amount: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("entry"), user.alias("user_id"), amount.cast(AMOUNT_TYPE).alias("amount"),
+            latest["received_at"].alias("transaction_date"),
+        )
+
+    entries = F.array(
+        F.when(held.isNotNull(), entry("reversal", held["user_id"], -held["amount"])),
+        entry("booking", latest["user_id"], latest["amount"]),
+    )
+    changed = lines.where(latest.isNotNull() & ~F.coalesce(same, F.lit(False)))
+    return changed.select(*LINE_KEY, F.explode(F.array_compact(entries)).alias("e")).select(*LINE_KEY, "e.*")

@@ -6,6 +6,8 @@ Each function takes the session and a warehouse folder, like those of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -14,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import amount_above
-from stakescope.operators import trailing
+from stakescope.operators import episodes, players, recent, statements, trailing
 from stakescope.operators.asof import latest_event
+from stakescope.operators.dedup import distinct_transactions
 from stakescope.operators.joins import filter_by_keys, hot_key_join
 from stakescope.operators.metrics import FRAUD_RULE_THRESHOLD
 from stakescope.operators.ordering import number_rows
 from stakescope.plans import jobs, reports
 from stakescope.sources.tables import read_table, table_path
-from stakescope.staging import scratch_path, stage
+from stakescope.staging import scratch_path, stage, temporary_tables
 
 
 def detector_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -167,3 +170,47 @@ def fraud_model_scores(spark: SparkSession, root: str, work: str | None = None)
         area = BinaryClassificationEvaluator().evaluate(scored.where("held_out and label is not null"))
         spark.createDataFrame([(float(area),)], "area_under_roc double").write.parquet(f"{base}/quality")
     return scored.select("id", "is_fraud", "held_out", vector_to_array("probability")[1].alias("score"))
+
+
+def split_payment_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes in which an account moves over 4500 within a day, in transactions that each stay under that rule."""
+    return episodes.split_payments(read_table(spark, root, "ledger"))
+
+
+def player_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Occasional players, regulars and high rollers, by number, mean and deviation of their amounts."""
+    return players.player_segments(read_table(spark, root, "ledger"))
+
+
+def account_statements(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every account's monthly statement, written to ``work`` and sorted by account within its files."""
+    path = work or scratch_path(spark, "statements")
+    found = statements.monthly_statements(read_table(spark, root, "ledger"))
+    found.sortWithinPartitions("user_id", "month").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fraud_training_features(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every transaction with what its account did before it, written to ``work`` for later training.
+
+    Nothing at or after a transaction's own time enters its figures.  Logins and
+    password resets are matched by the account's username, exactly as stored.
+    """
+    path = work or scratch_path(spark, "training-features")
+    accounts = read_table(spark, root, "accounts").select(F.col("id").alias("user_id"), "username")
+    with temporary_tables(spark):
+        tx = stage(distinct_transactions(read_table(spark, root, "ledger")), "transactions")
+        paid = tx.select("user_id", F.col("transaction_date").alias("happened_at"), F.col("amount").alias("value"))
+        day, week = dt.timedelta(days=1), dt.timedelta(days=7)
+        rows = recent.with_recent(recent.with_history(tx), paid, "user_id", "transaction_date", day, "n_day", "sum_day")
+        rows = hot_key_join(stage(rows, "histories"), accounts, "user_id", "left")
+        for table, when, span, name in (("login_attempts", "attempted_at", day, "n_logins"), ("password_resets", "requested_at", week, "n_resets")):
+            events = read_table(spark, root, table).where("username is not null").select("username", F.col(when).alias("happened_at"))
+            rows = recent.with_recent(rows, events, "username", "transaction_date", span, name)
+        # Accounts without a username share no events with each other.
+        counts = [F.when(F.col("username").isNull(), 0).otherwise(F.col(c)).alias(c) for c in ("n_logins", "n_resets")]
+        rows.select(
+            "id", "amount", "is_fraud", F.hour("transaction_date").alias("hour"), "n_before", "avg_before", "std_before",
+            "gap_seconds", "n_day", F.col("sum_day").cast("decimal(20,2)").alias("sum_day"), *counts,
+        ).write.parquet(path)
+    return spark.read.parquet(path)

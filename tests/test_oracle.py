@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from compare import compare, duck_rows
-from stakescope.plans import investigations, streams, warehouse
+from stakescope.plans import feeds, investigations, streams, warehouse
 from stakescope.plans.oracle import oracle_queries
 
 SQL = oracle_queries()
 
 
 def _query(name):
-    return next(getattr(m, name) for m in (warehouse, streams, investigations) if hasattr(m, name))
+    return next(getattr(m, name) for m in (warehouse, streams, investigations, feeds) if hasattr(m, name))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
