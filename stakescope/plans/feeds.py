@@ -72,9 +72,11 @@ def rescued_inserts(spark: SparkSession, root: str, work: str | None = None) ->
             write_part(numbered.select(
                 *LINE_KEY, "id", "user_id", "amount_text", "amount", "transaction_date", "is_fraud"
             ), store, "load")
-            rescued = spark.read.parquet(*finished_parts(spark, store))
-            left = refused.join(rescued.select(*LINE_KEY), LINE_KEY, "left_anti")
-            write_part(left.select(*LINE_KEY, "user_id", "amount_text", "received_at", "reason"), f"{base}/quarantine", f"version={len(old):06d}")
+        # Each load has its version of the quarantine; one that a failed run left out is written now.
+        loads, versions = finished_parts(spark, store), finished_parts(spark, f"{base}/quarantine")
+        if len(versions) < len(loads):
+            left = refused.join(spark.read.parquet(*loads).select(*LINE_KEY), LINE_KEY, "left_anti")
+            write_part(left.select(*LINE_KEY, "user_id", "amount_text", "received_at", "reason"), f"{base}/quarantine", f"version={len(loads):06d}")
     return spark.read.parquet(*finished_parts(spark, store))
 
 

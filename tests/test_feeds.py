@@ -32,6 +32,24 @@ def test_rescued_lines_leave_the_quarantine(spark, data_dir, work):
     assert left.count() > 0 and left.join(rescued, ["batch_id", "line_no"]).isEmpty()
 
 
+def test_a_failed_rescue_still_clears_the_quarantine(spark, data_dir, work, monkeypatch):
+    write = feeds.write_part
+
+    def failing(rows, table, name):
+        if table.endswith("quarantine"):
+            raise RuntimeError("made up for this test")
+        return write(rows, table, name)
+
+    monkeypatch.setattr(feeds, "write_part", failing)
+    with pytest.raises(RuntimeError):
+        feeds.rescued_inserts(spark, f"{data_dir}/sf0.001", work)
+    monkeypatch.setattr(feeds, "write_part", write)
+    rescued = feeds.rescued_inserts(spark, f"{data_dir}/sf0.001", work)
+    left = spark.read.parquet(feeds.finished_parts(spark, f"{work}/quarantine")[-1])
+    assert rescued.count() == rescued.select("batch_id", "line_no").distinct().count() > 0
+    assert left.join(rescued, ["batch_id", "line_no"]).isEmpty()
+
+
 def test_a_failed_night_goes_on_where_it_stopped(spark, data_dir, work, monkeypatch):
     root = f"{data_dir}/sf0.001"
     judge = feeds._night_alerts
