@@ -1,23 +1,49 @@
 """What happened to a key before each of its rows.
 
-A window over all rows of a key would put a very active account into one task.
-Here time is cut into blocks, and a task holds one block of a key: what
-happened within the last ``span`` lies in a row's own block or the one before it,
-and longer histories come in as one summary per earlier day.
+Most accounts fit one task, so :func:`with_past` takes them whole, with a single shuffle.
+For a very active account time is cut into blocks, and a task holds one block of a
+key: what happened within the last ``span`` lies in a row's own block or the one before
+it, and longer histories come in as one summary per earlier day.
+
+Figures on the last ``span`` are differences of two running figures, so a row costs the same however
+much happened before it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stakescope.functions.times import block_start, micros, span_micros
+from stakescope.operators.dedup import distinct_transactions
+from stakescope.operators.trailing import split_heavy, without_copies
+from stakescope.staging import stage
 
 DAY = span_micros(dt.timedelta(days=1))
 
 
+def _within(figure: Column, order: WindowSpec, length: int) -> Column:
+    """``figure``, a count or an exact sum, over what lies at most ``length`` before a row and not at its time."""
+    past, older = (F.coalesce(figure.over(order.rangeBetween(Window.unboundedPreceding, -k)), F.lit(0)) for k in (1, length + 1))
+    return past - older
+
+
+def _with_figures(rows: DataFrame, events: DataFrame, on: str, at: str, length: int, figures: dict[str, tuple[Column, int]]) -> DataFrame:
+    """``rows`` with ``figures`` on earlier ``events`` of their key, each within its own length of at most ``length``."""
+    asked = rows.withColumn("_at", micros(F.col(at))).withColumn("_asked", F.lit(True))
+    told = events.where("happened_at is not null").withColumn("_at", micros(F.col("happened_at"))).drop("happened_at")
+    own = block_start(F.col("_at"), length)
+    both = asked.withColumn("_block", own).unionByName(
+        told.withColumn("_block", F.explode(F.array(own, own + length))), allowMissingColumns=True
+    )
+    order = Window.partitionBy(on, "_block").orderBy("_at")
+    found = both.withColumns({name: _within(figure, order, span) for name, (figure, span) in figures.items()})
+    return found.where("_asked").select(*rows.columns, *figures)
+
+
 def with_recent(rows: DataFrame, events: DataFrame, on: str, at: str, span: dt.timedelta, count: str, total: str | None = None) -> DataFrame:
     """``rows`` with the number of ``events`` of their key at most ``span`` before them.
 
@@ -27,19 +53,21 @@ def with_recent(rows: DataFrame, events: DataFrame, on: str, at: str, span: dt.t
     figures are 0 for rows without a time.
     """
     length = span_micros(span)
-    asked = rows.where(F.col(at).isNotNull()).withColumn("_at", micros(F.col(at))).withColumn("_asked", F.lit(True))
-    told = events.where("happened_at is not null").withColumn("_at", micros(F.col("happened_at"))).drop("happened_at")
-    own = block_start(F.col("_at"), length)
-    both = asked.withColumn("_block", own).unionByName(
-        told.withColumn("_block", F.explode(F.array(own, own + length))), allowMissingColumns=True
-    )
-    before = Window.partitionBy(on, "_block").orderBy("_at").rangeBetween(-length, -1)
-    figures = {count: F.count_if(F.col("_asked").isNull()).over(before)}
+    figures = {count: (F.count_if(F.col("_asked").isNull()), length)}
     if total:
-        figures[total] = F.coalesce(F.sum("value").over(before), F.lit(0))
-    found = both.withColumns(figures).where("_asked").select(*rows.columns, *figures)
-    timeless = rows.where(F.col(at).isNull()).withColumns({name: F.lit(0) for name in figures})
-    return found.unionByName(timeless)
+        figures[total] = (F.sum("value"), length)
+    return _with_figures(rows, events, on, at, length, figures)
+
+
+def with_recent_kinds(rows: DataFrame, kinds: dict[str, tuple[DataFrame, dt.timedelta]], on: str, at: str) -> DataFrame:
+    """:func:`with_recent` for several kinds of events, with a single shuffle of ``rows``.
+
+    ``kinds`` has the events and the span of each column to add.
+    """
+    told = [events.select(on, "happened_at", F.lit(name).alias("_kind")) for name, (events, _) in kinds.items()]
+    spans = {name: span_micros(span) for name, (_, span) in kinds.items()}
+    figures = {name: (F.count_if(F.col("_kind") == name), span) for name, span in spans.items()}
+    return _with_figures(rows, reduce(DataFrame.unionByName, told), on, at, max(spans.values()), figures)
 
 
 def _deviation(n: Column, total: Column, squares: Column) -> Column:
@@ -50,6 +78,24 @@ def _deviation(n: Column, total: Column, squares: Column) -> Column:
     return F.when(n > 1, F.sqrt(F.coalesce(exact.cast("double"), rough) / (n.cast("double") * (n - 1))))
 
 
+def _parts() -> dict[str, Column]:
+    """What a history is summed up by; transactions whose ``_at`` is NULL are in none."""
+    cents = F.when(F.col("_at").isNotNull(), (F.col("amount") * 100).cast("decimal(12,0)"))
+    return {
+        "rows": F.count("_at"), "n": F.count(cents), "total": F.sum(cents),
+        "squares": F.sum((cents * cents).cast("decimal(22,0)")), "last": F.max("_at"),
+    }
+
+
+def _history(rows: Column, n: Column, total: Column, squares: Column, last: Column) -> list[Column]:
+    return [
+        rows.alias("n_before"),
+        F.when(n > 0, total.cast("double") / n / 100).alias("avg_before"),
+        (_deviation(n, total, squares) / 100).alias("std_before"),
+        ((F.col("_at") - last) / 1_000_000).alias("gap_seconds"),
+    ]
+
+
 def with_history(tx: DataFrame) -> DataFrame:
     """Distinct transactions with figures on all earlier ones of their user.
 
@@ -60,11 +106,7 @@ def with_history(tx: DataFrame) -> DataFrame:
     """
     dated = tx.where("transaction_date is not null").withColumn("_at", micros(F.col("transaction_date")))
     dated = dated.withColumn("_day", block_start(F.col("_at"), DAY))
-    cents = (F.col("amount") * 100).cast("decimal(12,0)")
-    parts = {
-        "rows": F.count(F.lit(1)), "n": F.count("amount"), "total": F.sum(cents),
-        "squares": F.sum((cents * cents).cast("decimal(22,0)")), "last": F.max("_at"),
-    }
+    parts = _parts()
     today = Window.partitionBy("user_id", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     seen = dated.select("*", *[part.over(today).alias(f"_{name}") for name, part in parts.items()])
     earlier = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,12 +119,41 @@ def with_history(tx: DataFrame) -> DataFrame:
     def both(name: str) -> Column:
         return F.coalesce(name, F.lit(0)) + F.coalesce(f"_{name}", F.lit(0))
 
-    n, total = both("n"), both("total")
-    found = joined.select(
-        *tx.columns,
-        both("rows").alias("n_before"),
-        F.when(n > 0, total.cast("double") / n / 100).alias("avg_before"),
-        (_deviation(n, total, both("squares")) / 100).alias("std_before"),
-        ((F.col("_at") - F.coalesce("_last", "last")) / 1_000_000).alias("gap_seconds"),
-    )
+    figures = _history(*map(both, ("rows", "n", "total", "squares")), F.coalesce("_last", "last"))
+    found = joined.select(*tx.columns, *figures)
     return found.unionByName(tx.where("transaction_date is null").withColumn("n_before", F.lit(0)), allowMissingColumns=True)
+
+
+def with_past(tx: DataFrame, users: DataFrame) -> DataFrame:
+    """Every distinct transaction with its :func:`with_history`, and ``n_day`` and ``sum_day`` of the last 24 hours.
+
+    ``users`` has at most one row per ``user_id``; its other columns are added where there is one.
+    """
+    ordinary, heavy = split_heavy(tx)
+    # Both sides are dealt by user_id already, so this moves users only.
+    found = _whole_users(ordinary).join(users, "user_id", "left")
+    if heavy is None:
+        return found
+    rows = stage(distinct_transactions(heavy), "heavy-users")
+    paid = rows.select("user_id", F.col("transaction_date").alias("happened_at"), F.col("amount").alias("value"))
+    spread = with_recent(with_history(rows), paid, "user_id", "transaction_date", dt.timedelta(days=1), "n_day", "sum_day")
+    few = users.join(F.broadcast(rows.select("user_id").distinct()), "user_id", "left_semi")
+    spread = spread.withColumn("sum_day", F.col("sum_day").cast("decimal(20,2)")).join(F.broadcast(few), "user_id", "left")
+    return found.unionByName(spread)
+
+
+def _whole_users(tx: DataFrame) -> DataFrame:
+    """:func:`with_past` of users that each fit one task."""
+    rows = tx.repartition("user_id").withColumn("_at", micros(F.col("transaction_date")))
+    by_time = Window.partitionBy("user_id").orderBy(F.col("_at").asc_nulls_first())
+    rows = without_copies(rows, Window.partitionBy("user_id").orderBy(F.col("_at").asc_nulls_first(), "id"))
+    parts = _parts()
+    before = by_time.rangeBetween(Window.unboundedPreceding, -1)
+    seen = rows.select(
+        *tx.columns, "_at", *[part.over(before).alias(f"_{name}") for name, part in parts.items()],
+        _within(parts["rows"], by_time, DAY).alias("n_day"), _within(parts["total"], by_time, DAY).alias("_paid"),
+    )
+    return seen.select(
+        *tx.columns, *_history(*[F.col(f"_{name}") for name in parts]),
+        "n_day", (F.col("_paid") / 100).cast("decimal(20,2)").alias("sum_day"),
+    )

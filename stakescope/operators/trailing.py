@@ -55,6 +55,16 @@ def heavy_users(tx: DataFrame) -> list[int | None]:
     return [r["user_id"] for r in counts.where(F.col("n") > HEAVY_ROWS).select("user_id").collect()]
 
 
+def split_heavy(tx: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of users that fit one task, and those of :func:`heavy_users` if there are any."""
+    heavy = heavy_users(tx)
+    if not heavy:
+        return tx, None
+    named = F.broadcast(tx.sparkSession.createDataFrame([(u,) for u in heavy], "_heavy bigint"))
+    is_heavy = F.col("user_id").eqNullSafe(F.col("_heavy"))
+    return tx.join(named, is_heavy, "left_anti"), tx.join(named, is_heavy, "left_semi")
+
+
 def trailing_sums(
     tx: DataFrame, lookback: int = 3, unique: bool = False, carry: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -67,17 +77,12 @@ def trailing_sums(
     """
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
-    rows = tx.select("id", "user_id", "amount", "transaction_date", *carry)
-    heavy = heavy_users(tx)
-    if not heavy:
-        return _whole_users(rows, lookback, unique)
-    named = F.broadcast(tx.sparkSession.createDataFrame([(u,) for u in heavy], "_heavy bigint"))
-    is_heavy = F.col("user_id").eqNullSafe(F.col("_heavy"))
-    ordinary = _whole_users(rows.join(named, is_heavy, "left_anti"), lookback, unique)
-    return ordinary.unionByName(_spread_users(rows.join(named, is_heavy, "left_semi"), lookback, unique))
+    ordinary, heavy = split_heavy(tx.select("id", "user_id", "amount", "transaction_date", *carry))
+    sums = _whole_users(ordinary, lookback, unique)
+    return sums if heavy is None else sums.unionByName(_spread_users(heavy, lookback, unique))
 
 
-def _without_copies(rows: DataFrame, group: WindowSpec) -> DataFrame:
+def without_copies(rows: DataFrame, group: WindowSpec) -> DataFrame:
     """``rows`` without those that repeat the row before them in ``group``."""
     copy = F.coalesce(F.lag("id").over(group) == F.col("id"), F.lit(False))
     return rows.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
@@ -86,7 +91,7 @@ def _without_copies(rows: DataFrame, group: WindowSpec) -> DataFrame:
 def _whole_users(rows: DataFrame, lookback: int, unique: bool) -> DataFrame:
     """The sums of users that each fit one task."""
     group = Window.partitionBy("user_id").orderBy(*_within_user())
-    rows = rows if unique else _without_copies(rows, group)
+    rows = rows if unique else without_copies(rows, group)
     frame = group.rowsBetween(-lookback, -1)
     return rows.select("*", F.sum("amount").over(frame).alias("_s"), F.count("amount").over(frame).alias("_c"))
 
@@ -96,7 +101,7 @@ def _spread_users(rows: DataFrame, lookback: int, unique: bool) -> DataFrame:
     keep = rows.columns
     ranged = rows.repartitionByRange(*_order()).withColumn("_b", F.spark_partition_id())
     group = Window.partitionBy("_b", "user_id").orderBy(*_within_user())
-    ranged = ranged if unique else _without_copies(ranged, group)
+    ranged = ranged if unique else without_copies(ranged, group)
     frame = group.rowsBetween(-lookback, -1)
     whole = Window.partitionBy("_b", "user_id")
     within = ranged.select(

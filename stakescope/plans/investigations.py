@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from stakescope.functions.amounts import amount_above
 from stakescope.operators import episodes, players, recent, statements, trailing
 from stakescope.operators.asof import latest_event
-from stakescope.operators.dedup import distinct_transactions
 from stakescope.operators.joins import filter_by_keys, hot_key_join
 from stakescope.operators.metrics import FRAUD_RULE_THRESHOLD
 from stakescope.operators.ordering import number_rows
@@ -198,19 +197,18 @@ def fraud_training_features(spark: SparkSession, root: str, work: str | None = N
     """
     path = work or scratch_path(spark, "training-features")
     accounts = read_table(spark, root, "accounts").select(F.col("id").alias("user_id"), "username")
+    day, week = dt.timedelta(days=1), dt.timedelta(days=7)
+    kinds = {"n_logins": ("login_attempts", "attempted_at", day), "n_resets": ("password_resets", "requested_at", week)}
     with temporary_tables(spark):
-        tx = stage(distinct_transactions(read_table(spark, root, "ledger")), "transactions")
-        paid = tx.select("user_id", F.col("transaction_date").alias("happened_at"), F.col("amount").alias("value"))
-        day, week = dt.timedelta(days=1), dt.timedelta(days=7)
-        rows = recent.with_recent(recent.with_history(tx), paid, "user_id", "transaction_date", day, "n_day", "sum_day")
-        rows = hot_key_join(stage(rows, "histories"), accounts, "user_id", "left")
-        for table, when, span, name in (("login_attempts", "attempted_at", day, "n_logins"), ("password_resets", "requested_at", week, "n_resets")):
-            events = read_table(spark, root, table).where("username is not null").select("username", F.col(when).alias("happened_at"))
-            rows = recent.with_recent(rows, events, "username", "transaction_date", span, name)
+        rows = recent.with_past(read_table(spark, root, "ledger"), accounts)
+        rows = recent.with_recent_kinds(rows, {
+            name: (read_table(spark, root, table).where("username is not null").select("username", F.col(when).alias("happened_at")), span)
+            for name, (table, when, span) in kinds.items()
+        }, "username", "transaction_date")
         # Accounts without a username share no events with each other.
         counts = [F.when(F.col("username").isNull(), 0).otherwise(F.col(c)).alias(c) for c in ("n_logins", "n_resets")]
         rows.select(
             "id", "amount", "is_fraud", F.hour("transaction_date").alias("hour"), "n_before", "avg_before", "std_before",
-            "gap_seconds", "n_day", F.col("sum_day").cast("decimal(20,2)").alias("sum_day"), *counts,
+            "gap_seconds", "n_day", "sum_day", *counts,
         ).write.parquet(path)
     return spark.read.parquet(path)

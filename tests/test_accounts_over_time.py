@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 from decimal import Decimal
 
 import pytest
 
 from frames import T0, ledger
+from stakescope.operators import joins, recent, trailing
 from stakescope.operators.episodes import split_payments
 from stakescope.operators.players import FIGURES, player_figures, player_segments, scaled_figures
-from stakescope.operators.recent import with_recent
+from stakescope.operators.recent import with_past, with_recent
 from stakescope.operators.statements import monthly_statements
+from stakescope.plans import investigations
 from stakescope.sources.tables import read_table
 
 DAY = dt.timedelta(hours=24)
@@ -64,6 +67,35 @@ def test_recent_events_are_counted_before_each_row_only(spark):
         assert found[i] == (len(seen), Decimal(str(sum(seen))))
 
 
+@pytest.mark.parametrize("heavy", [10**6, 60])
+def test_pasts_match_a_plain_version(spark, monkeypatch, heavy):
+    """Also when users with over 60 transactions are spread over several tasks."""
+    monkeypatch.setattr(trailing, "HEAVY_ROWS", heavy)
+    rows = made_up(6)
+    users = spark.createDataFrame([(1, "one"), (3, "three"), (9, "nine")], "user_id bigint, username string")
+    found = {r["id"]: r for r in with_past(ledger(spark, rows + rows[:20]), users).collect()}
+    assert len(found) == len(rows)
+    for i, user, _, at, _ in rows:
+        past = [r for r in rows if at and r[3] and r[1] == user and r[3] < at]
+        amounts, day = [r[2] for r in past if r[2] is not None], [r for r in past if r[3] >= at - DAY]
+        got = found[i]
+        assert (got["username"], got["n_before"], got["n_day"]) == ({1: "one", 3: "three"}.get(user), len(past), len(day))
+        assert got["sum_day"] == sum(Decimal(str(r[2] or 0)) for r in day)
+        assert got["avg_before"] == (pytest.approx(statistics.mean(amounts)) if amounts else None)
+        assert got["std_before"] == (pytest.approx(statistics.stdev(amounts)) if len(amounts) > 1 else None)
+        assert got["gap_seconds"] == (pytest.approx((at - max(r[3] for r in past)).total_seconds()) if past else None)
+
+
+def test_training_features_write_no_copy_of_the_ledger(spark, data_dir, monkeypatch):
+    """Whole copies of the ledger between the steps would take several times its size on disk."""
+    written = []
+    for module in (investigations, recent, joins):
+        if hasattr(module, "stage"):
+            monkeypatch.setattr(module, "stage", lambda df, label, keep=module.stage: written.append(label) or keep(df, label))
+    assert investigations.fraud_training_features(spark, f"{data_dir}/sf0.001").count() > 0
+    assert written == []
+
+
 def test_each_month_opens_as_the_last_one_closed(spark, data_dir):
     rows = monthly_statements(read_table(spark, f"{data_dir}/odd", "ledger")).orderBy("user_id", "month").collect()
     for a, b in zip(rows, rows[1:]):
