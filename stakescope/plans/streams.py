@@ -67,7 +67,7 @@ def stream_user_volatility(spark: SparkSession, root: str, work: str | None = No
 def stream_spike_alerts(spark: SparkSession, root: str, factor: int = 5, lookback: int = 3, work: str | None = None) -> DataFrame:
     """Alerts for amounts above ``factor`` times the user's trailing mean.
 
-    A micro-batch takes up to a gigabyte of files, which bounds what a task holds of one user.
+    A micro-batch takes up to a gigabyte of files, which bounds what a task holds.
     """
     base = _work(spark, work, "stream-spikes")
     arriving = ls.ledger_stream(spark, table_path(root, "ledger"), bytes_per_trigger=1 << 30)

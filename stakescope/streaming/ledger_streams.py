@@ -26,7 +26,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stakescope.functions.amounts import amount_above, nearest_centre
@@ -169,51 +168,52 @@ def running_user_volatility(stream: DataFrame) -> DataFrame:
     )
 
 
-SPIKE_OUTPUT = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("amount", T.DecimalType(10, 2)),
-        T.StructField("avg_last_3", T.DoubleType()),
-        T.StructField("transaction_date", T.TimestampNTZType()),
-    ]
-)
-SPIKE_STATE = T.StructType([T.StructField("recent_cents", T.ArrayType(T.LongType()))])
+SPIKE_OUTPUT = "id bigint, no_user boolean, user_id bigint, cents bigint, avg_last_3 double, transaction_date timestamp_ntz"
+SPIKE_STATE = "no_user array<boolean>, user_id array<bigint>, known array<boolean>, cents array<bigint>"
+# Python runs once for a group of users and a micro-batch, however many users there are.
+USER_GROUPS = 1024
 
 
 def _spike_step(factor: int, lookback: int):
-    """Per user and micro-batch: alerts against the user's last amounts.
+    """Per group of users and micro-batch: alerts against each user's last amounts.
 
-    State is the user's last ``lookback`` amounts in cents (NULL keeps its
+    State is the last ``lookback`` amounts of every user, in cents (an unknown one keeps its
     place).  The batch's rows are taken in ``(transaction_date, id)`` order
     after the stored ones; sums are exact integers of cents.
     """
+    held = ("no_user", "user_id", "known", "cents")
+    kinds = (bool, np.int64, bool, np.int64)
+
     def step(key, batches, state):
-        recent = list(state.get[0]) if state.exists else []
-        frames = list(batches)
-        rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        if rows.empty:
-            return
-        rows = rows.sort_values(["transaction_date", "id"], na_position="first", kind="stable")
-        hist_m = np.array([v is not None for v in recent], dtype=bool)
-        hist_v = np.array([0 if v is None else int(v) for v in recent], dtype=np.int64)
-        seq_m = np.concatenate([hist_m, rows["cents"].notna().to_numpy()])
-        seq_v = np.concatenate([hist_v, rows["cents"].fillna(0).astype("int64").to_numpy()])
-        idx = np.arange(len(hist_v), len(seq_v))
-        s = np.zeros(len(idx), dtype=np.int64)
-        c = np.zeros(len(idx), dtype=np.int64)
+        rows = pd.concat(list(batches), ignore_index=True)
+        old = [np.array(v, k) for v, k in zip(state.get if state.exists else [[]] * 4, kinds)]
+        n_old = len(old[0])
+        # A missing date is the smallest number, so it comes first.
+        dates = rows["transaction_date"].to_numpy("datetime64[us]").view(np.int64)
+        values = [np.concatenate([o, rows[c].to_numpy(k)]) for o, c, k in zip(old, held, kinds)]
+        place = np.concatenate([np.arange(n_old), rows["id"].to_numpy(np.int64)])
+        when = np.concatenate([np.zeros(n_old, np.int64), dates])
+        new = np.arange(len(place)) >= n_old
+        order = np.lexsort((place, when, new, values[1], values[0]))
+        no_user, user, known, cents = (v[order] for v in values)
+
+        def same_user(back: int) -> np.ndarray:
+            """For all rows but the first ``back``: whether the row so far before is of the same user."""
+            return (user[back:] == user[:-back]) & (no_user[back:] == no_user[:-back])
+
+        s, c = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
         for back in range(1, lookback + 1):
-            j = idx - back
-            ok = j >= 0
-            s[ok] += np.where(seq_m[j[ok]], seq_v[j[ok]], 0)
-            c[ok] += seq_m[j[ok]]
-        hit = (c > 0) & seq_m[idx] & (seq_v[idx] * c > factor * s)
-        state.update(([int(v) if m else None for v, m in zip(seq_v[-lookback:], seq_m[-lookback:])],))
-        out = rows.loc[hit, ["id", "user_id", "amount", "transaction_date"]].copy()
-        if out.empty:
-            return
-        out["avg_last_3"] = (s[hit] / c[hit]) / 100.0
-        yield out[["id", "user_id", "amount", "avg_last_3", "transaction_date"]]
+            counts = same_user(back) & known[:-back]
+            s[back:] += np.where(counts, cents[:-back], 0)
+            c[back:] += counts
+        last = np.ones(len(order), bool)
+        last[:-lookback] = ~same_user(lookback)
+        state.update(tuple(v[last].tolist() for v in (no_user, user, known, cents)))
+        hit = np.flatnonzero(new[order] & (c > 0) & known & (cents * c > factor * s))
+        if len(hit):
+            out = rows.iloc[order[hit] - n_old][["id", "no_user", "user_id", "cents", "transaction_date"]]
+            out.insert(4, "avg_last_3", s[hit] / c[hit] / 100.0)
+            yield out
     return step
 
 
@@ -222,15 +222,24 @@ def spike_alerts(stream: DataFrame, factor: int = 5, lookback: int = 3) -> DataF
 
     Each user's last ``lookback`` amounts are kept as streaming state; a
     micro-batch's rows follow all earlier micro-batches of that user.  A task
-    holds a user's rows of one micro-batch, so the stream should bound the bytes
-    of a trigger.
+    holds one of :data:`USER_GROUPS` groups of users in one micro-batch, so the stream
+    should bound the bytes of a trigger.
     """
     rows = stream.select("id", "user_id", "amount", "transaction_date").dropDuplicates(["id"])
-    rows = rows.withColumn("cents", (F.col("amount") * 100).cast("bigint"))
-    return rows.groupBy("user_id").applyInPandasWithState(
+    user, cents = F.col("user_id"), (F.col("amount") * 100).cast("bigint")
+    rows = rows.select(
+        F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("users"), "id", user.isNull().alias("no_user"),
+        F.coalesce(user, F.lit(0)).alias("user_id"), cents.isNotNull().alias("known"),
+        F.coalesce(cents, F.lit(0)).alias("cents"), "transaction_date",
+    )
+    found = rows.groupBy("users").applyInPandasWithState(
         _spike_step(int(factor), lookback), SPIKE_OUTPUT, SPIKE_STATE, "append",
         GroupStateTimeout.NoTimeout,
     )
+    return found.select(
+        "id", F.when(~F.col("no_user"), F.col("user_id")).alias("user_id"),
+        (F.col("cents").cast("decimal(12,0)") / 100).cast("decimal(10,2)").alias("amount"), "avg_last_3", "transaction_date",
+    )
 
 
 def _zscore_step(state_root: str, alerts_root: str, cutoff: float):

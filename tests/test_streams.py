@@ -78,6 +78,19 @@ def test_spikes_over_several_batches_equal_one_batch(spark, work):
     assert compare(_rows(got), got.columns, want.columns, _rows(want)) == []
 
 
+def test_spike_state_is_kept_for_groups_of_users(spark, work, monkeypatch):
+    """Python would take far too long if it ran once for every user."""
+    monkeypatch.setattr(ls, "USER_GROUPS", 2)
+    rows = [(i, i % 100 or None, 9000 if i % 41 == 0 else i % 7, T0 + dt.timedelta(minutes=i), False) for i in range(1, 401)]
+    ledger(spark, rows).write.parquet(f"{work}/in")
+    alerts = ls.spike_alerts(ls.ledger_stream(spark, f"{work}/in"))
+    query = ls.file_sink_writer(alerts, f"{work}/spikes").option("checkpointLocation", f"{work}/c").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert min(state["numRowsTotal"] for state in query.recentProgress[0]["stateOperators"]) <= 2
+    got, want = spark.read.parquet(f"{work}/spikes"), trailing.spikes(ledger(spark, rows))
+    assert compare(_rows(got), got.columns, want.columns, _rows(want)) == []
+
+
 def test_segment_assign_equals_batch(spark, work):
     tx = _feed(spark, f"{work}/in", 2)
     out = ls.segment_assignments(ls.ledger_stream(spark, f"{work}/in", 1), [50, 500, 5000])
