@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakescope.operators.dedup import distinct_transactions
+from stakescope.operators.dedup import task_count
 
 MONEY = "decimal(20,2)"
 
@@ -17,19 +17,26 @@ def monthly_statements(tx: DataFrame, rate: Decimal = Decimal("0.19"), unique: b
 
     A user's months run without gaps from its first transaction to the latest month
     of the whole ledger.  Transactions that lack a user, an amount or a date are left
-    out.  Only one row per user and month is ordered, so a user with very many
-    transactions costs no more than others.
+    out.  Each task first sums up its own transactions, so a user with very many
+    costs no more than others, and tasks grow in number with the ledger, not in size.
     """
-    rows = distinct_transactions(tx.select("id", "user_id", "amount", "transaction_date").dropna(), unique)
+    dated = tx.select("id", "user_id", "amount", "transaction_date").dropna()
+    tasks = task_count(tx)
+    rows = dated.withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(tasks))).repartition(tasks, "_part")
+    # Grouping by part needs no further shuffle.
+    rows = rows if unique else rows.dropDuplicates(["_part", "id"])
     amount = F.col("amount")
-    sums = rows.groupBy("user_id", F.trunc("transaction_date", "month").alias("active")).agg(
+    parts = rows.groupBy("_part", "user_id", F.trunc("transaction_date", "month").alias("active")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.greatest(amount, F.lit(0))).cast(MONEY).alias("paid_in"),
-        F.sum(F.least(amount, F.lit(0))).cast(MONEY).alias("paid_out"),
+        F.sum(F.greatest(amount, F.lit(0))).alias("paid_in"),
+        F.sum(F.least(amount, F.lit(0))).alias("paid_out"),
+    )
+    sums = parts.repartition(tasks, "user_id").groupBy("user_id", "active").agg(
+        F.sum("n").alias("n"), *[F.sum(c).cast(MONEY).alias(c) for c in ("paid_in", "paid_out")]
     )
     months = Window.partitionBy("user_id").orderBy("active")
     moved = F.col("paid_in") + F.col("paid_out")
-    balances = sums.crossJoin(F.broadcast(rows.agg(F.trunc(F.max("transaction_date"), "month").alias("latest")))).select(
+    balances = sums.crossJoin(F.broadcast(dated.agg(F.trunc(F.max("transaction_date"), "month").alias("latest")))).select(
         "*",
         F.sum(moved).over(months).cast(MONEY).alias("closing"),
         F.coalesce(F.add_months(F.lead("active").over(months), -1), "latest").alias("until"),

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from frames import T0, ledger
-from stakescope.operators import joins, recent, trailing
+from stakescope.operators import dedup, joins, recent, trailing
 from stakescope.operators.episodes import split_payments
 from stakescope.operators.players import FIGURES, player_figures, player_segments, scaled_figures
 from stakescope.operators.recent import with_past, with_recent
@@ -107,6 +107,16 @@ def test_each_month_opens_as_the_last_one_closed(spark, data_dir):
     assert monthly_statements(ledger(spark, [])).count() == 0
 
 
+def test_statements_take_more_tasks_for_more_transactions(spark, monkeypatch):
+    """Else the memory of a task would grow with the ledger."""
+    tx = ledger(spark, made_up(7))
+    few = monthly_statements(tx)
+    monkeypatch.setattr(dedup, "TASK_ROWS", 20)
+    many = monthly_statements(tx)
+    assert many.rdd.getNumPartitions() == 16 > few.rdd.getNumPartitions()
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect())) != []
+
+
 def test_players_are_in_their_nearest_segment(spark, data_dir):
     tx = read_table(spark, f"{data_dir}/odd", "ledger")
     names = [f"x_{c}" for c in FIGURES]
