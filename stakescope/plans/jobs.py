@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from stakescope.operators import accounts as acct
 from stakescope.operators import ingest, paging
-from stakescope.operators.dedup import distinct_transactions
-from stakescope.operators.joins import hot_key_join
+from stakescope.operators.dedup import distinct_in_parts, distinct_transactions
 from stakescope.operators.synth import synthetic_transactions
 from stakescope.schema import LEDGER_COLUMNS, PASSWORD_HASH_MAX, ROLE_MAX, SCHEMAS, USERNAME_MAX
 from stakescope.sources.sinks import append_parquet
@@ -269,13 +268,11 @@ def load_store(spark: SparkSession, accounts_path: str, ledger_path: str, store:
     accounts.write.partitionBy("refused").parquet(f"{store}/{load}/accounts")
 
     known = held("accounts", [*done, f"{store}/{load}"]).where("not refused")
-    known = known.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
-    rows = distinct_transactions(read_parquet_table(spark, ledger_path, "ledger"))
+    rows = distinct_in_parts(read_parquet_table(spark, ledger_path, "ledger"))
     rows = rows.join(held("ledger", done).select("id"), "id", "left_anti")
-    refused = F.col("user_id").isNotNull() & F.col("known").isNull()
     with temporary_tables(spark):
-        rows = hot_key_join(stage(rows, "new-rows"), known, "user_id", "left")
-        rows = rows.withColumn("reason", F.when(refused, "user_unknown")).withColumn("refused", refused).drop("known")
+        rows = ingest.mark_unknown_users(stage(rows, "new-rows"), known).withColumnRenamed("unknown", "refused")
+        rows = rows.withColumn("reason", F.when(F.col("refused"), "user_unknown"))
         rows.write.partitionBy("refused").parquet(f"{store}/{load}/ledger")
     write_marker(spark, f"{store}/_finished-{load}")
     done.append(f"{store}/{load}")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from stakescope.plans import investigations, streams
+from stakescope.operators import dedup
+from stakescope.plans import investigations, jobs, streams
 
 
 def test_loading_the_same_extracts_again_adds_nothing(spark, data_dir, work):
@@ -13,6 +14,18 @@ def test_loading_the_same_extracts_again_adds_nothing(spark, data_dir, work):
     assert sorted(map(str, first)) == sorted(map(str, again))
 
 
+def test_a_load_takes_more_tasks_for_more_transactions(spark, data_dir, work, monkeypatch):
+    """Else the memory of a task would grow with the ledger."""
+    monkeypatch.setattr(dedup, "TASK_ROWS", 300)
+    parts = []
+    keep = jobs.stage
+    monkeypatch.setattr(jobs, "stage", lambda df, label: parts.append(df.rdd.getNumPartitions()) or keep(df, label))
+    loaded = investigations.store_load(spark, f"{data_dir}/sf0.001", work).where("source = 'ledger'")
+    ledger = spark.read.parquet(f"{data_dir}/sf0.001/ledger.parquet")
+    assert parts == [ledger.count() // 300 + 1]
+    assert loaded.count() == ledger.select("id").distinct().count()
+
+
 def test_only_first_arrivals_are_loaded(spark, data_dir, work):
     root = f"{data_dir}/odd"
     rows = streams.stream_ingest_late_copies(spark, root, work)
