@@ -8,7 +8,10 @@ literals pulled through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.operators.dedup import distinct_transactions
@@ -29,6 +32,25 @@ def amount_stats(tx: DataFrame, unique: bool = False) -> DataFrame:
     )
 
 
+def amount_sums(tx: DataFrame, unique: bool = False) -> DataFrame:
+    """One row of exact sums: ``n`` amounts, their ``total`` in cents and the sum of their ``squares``.
+
+    Sums of separate loads add up, so a growing ledger need not be read again.
+    """
+    cents = (F.col("amount") * 100).cast("decimal(12,0)")
+    return distinct_transactions(tx.select("id", "amount"), unique).agg(
+        F.count(cents).alias("n"), F.sum(cents).alias("total"), F.sum((cents * cents).cast("decimal(22,0)")).alias("squares")
+    )
+
+
+def stats_of_sums(spark: SparkSession, sums: Iterable[Row]) -> DataFrame:
+    """The ``mean`` and ``std`` of :func:`amount_stats` from the :func:`amount_sums` of all loads."""
+    n, total, squares = (sum(int(x or 0) for x in column) for column in zip(*sums))
+    mean = total / n / 100 if n else None
+    std = math.sqrt((n * squares - total * total) / (n * (n - 1))) / 100 if n > 1 else None
+    return spark.createDataFrame([(mean, std)], "mean double, std double")
+
+
 def zscore(amount: Column, mean: Column, std: Column) -> Column:
     """``|amount - mean| / std``; NULL for a NULL amount or a NULL or zero std."""
     return F.when(

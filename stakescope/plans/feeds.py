@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import amount_above, clear_amount
@@ -109,13 +109,16 @@ def feed_corrections(spark: SparkSession, root: str, work: str | None = None) ->
 
 
 def _night_alerts(ledger: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``new`` transactions that a detector finds, judged against the whole ``ledger``."""
+    """The ``new`` transactions that a detector finds, judged against the whole ``ledger``.
+
+    ``new`` has the ``mean`` and ``std`` of the ledger's amounts beside its own columns.
+    """
     users = new.where("user_id is not null")
     related = filter_by_keys(ledger.where("user_id is not null"), users, "user_id")
     if users.count() < new.count():
         related = related.unionByName(ledger.where("user_id is null"))
     sums = trailing.trailing_sums(related).select("id", "_s", "_c")
-    rows = zscore.with_global_stats(new.join(sums, "id"), zscore.amount_stats(ledger))
+    rows = new.join(sums, "id")
     amount = F.col("amount")
     tests = {
         "zscore": zscore.zscore(amount, F.col("mean"), F.col("std")) > 3,
@@ -138,6 +141,16 @@ def nightly_alert_run(spark: SparkSession, root: str, work: str | None = None) -
     known: list[DataFrame] = []
     loads = [table_path(root, "ledger")]
     alerts = []
+    sums: dict[str, Row] = {}
+
+    def stats() -> DataFrame:
+        """Mean and deviation of all amounts so far; each load is read once for all nights."""
+        for path in loads:
+            if path not in sums:
+                # Only the extract repeats rows.
+                sums[path] = zscore.amount_sums(read_ledger_store(spark, [path]), unique=path != loads[0]).first()
+        return zscore.stats_of_sums(spark, sums.values())
+
     for night, name in enumerate(FILES, 1):
         part = f"night={night}"
 
@@ -159,6 +172,8 @@ def nightly_alert_run(spark: SparkSession, root: str, work: str | None = None) -
             loads.append(added := part_once(spark, f"{base}/ledger", part, accepted))
             new = spark.read.parquet(added)
             known += [refused.select(*LINE_KEY), new.select(*LINE_KEY)]
-            found = part_once(spark, f"{base}/alerts", part, lambda: _night_alerts(read_ledger_store(spark, loads), new))
+            found = part_once(spark, f"{base}/alerts", part, lambda: _night_alerts(
+                read_ledger_store(spark, loads), zscore.with_global_stats(new, stats())
+            ))
         alerts.append(spark.read.parquet(found).select(F.lit(night).alias("night"), "*"))
     return reduce(DataFrame.unionByName, alerts)

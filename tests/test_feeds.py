@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import clear_amount
+from stakescope.operators import zscore
 from stakescope.plans import feeds
 
 
@@ -67,6 +68,14 @@ def test_a_failed_night_goes_on_where_it_stopped(spark, data_dir, work, monkeypa
     assert loads.count() == loads.select("batch_id", "line_no").distinct().count()
 
 
+def test_nights_share_the_sums_of_the_extract(spark, data_dir, monkeypatch):
+    """Dropping the copies of the whole ledger again each night would take most of the time."""
+    sums, whole = zscore.amount_sums, []
+    monkeypatch.setattr(zscore, "amount_sums", lambda tx, unique=False: whole.append(unique) or sums(tx, unique))
+    assert not feeds.nightly_alert_run(spark, f"{data_dir}/sf0.001").isEmpty()
+    assert whole == [False, True, True, True]
+
+
 def test_corrections_follow_later_deliveries(spark, data_dir, work):
     """A second run over a feed that has gone on since reverses what the first one booked."""
     for table in ("ledger", "accounts", *feeds.FILES):
