@@ -20,6 +20,7 @@ about as frequent.  So arcs and failure arc of a state always add up to one.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -38,6 +39,8 @@ CLASSES = 64
 SUPPORT = 2
 # Larger shards send a common word pair less often.
 SHARD_BYTES = 16 << 20
+# Tokens whose keys or weights are worked out at a time.
+SLICE_TOKENS = 1 << 17
 # Answers of later rounds have their ranges moved by so much.
 ROUND = 1 << 28
 SCORES_DDL = (
@@ -59,35 +62,62 @@ class Shard:
         self.lengths = np.diff(starts) + 1
         self.ids = column(table, "doc_id")
         self.held_out = np.array([held_out(d, folds) for d in self.ids.to_pylist()], bool)
-        self.weights = np.repeat(~self.held_out, self.lengths).astype(np.int64)
-        self.states, self.state_of = np.unique(self.tokens, return_inverse=True)
+        self.trains = np.repeat(~self.held_out, self.lengths)
+        self.states, self.state_of = distinct(self.tokens)
         # A document begins in the state of the end before it.
         self.before = np.roll(self.state_of, 1)
         self.before[self.ends - self.lengths + 1] = np.searchsorted(self.states, END)
 
-    def count(self, which: np.ndarray, n: int) -> np.ndarray:
-        return np.bincount(which, self.weights, n).astype(np.int64)
+    def count(self, which: np.ndarray, n: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """How often training tokens have each number of ``which``, which is about the tokens ``at``."""
+        return np.bincount(which[self.trains[at]], minlength=n)
 
     def word_arcs(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct keys of all word pairs, and the pair of every token."""
-        return _arcs(self.states[self.before], self.tokens, counts[self.before])
+        keys = np.empty(len(self.tokens), np.uint64)
+        for part in slices(len(keys)):
+            before = self.before[part]
+            keys[part] = _arcs(self.states[before], self.tokens[part], counts[before])
+        return distinct(keys)
 
     def pair_arcs(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens read in a state of two words, the distinct keys of their arcs, and the arc of each.
 
         ``pairs`` has the count of every token with the word before it.
         """
-        before = mixed(self.states[self.before] * np.uint64(5) + mixed(self.tokens))
-        within = np.ones(len(self.tokens), bool)
+        within = np.roll(pairs >= SUPPORT, 1)
         within[self.ends - self.lengths + 1] = False
-        at = np.flatnonzero(within & (np.roll(pairs, 1) >= SUPPORT))
-        return at, *_arcs(before[at - 1], self.tokens[at], pairs[at - 1])
-
-
-def _arcs(states: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of the arcs from ``states`` by ``tokens``, and which key each one is."""
+        at = np.flatnonzero(within)
+        keys = np.empty(len(at), np.uint64)
+        for part in slices(len(keys)):
+            last = at[part] - 1
+            before = mixed(self.states[self.before[last]] * np.uint64(5) + mixed(self.tokens[last]))
+            keys[part] = _arcs(before, self.tokens[last + 1], pairs[last])
+        return at, *distinct(keys)
+
+
+def slices(n: int) -> Iterator[slice]:
+    """Parts of ``n`` values, so that what is derived from them on the way takes little memory."""
+    return (slice(a, a + SLICE_TOKENS) for a in range(0, n, SLICE_TOKENS))
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, rising, and the number of each value among them; needs half the memory of numpy's own."""
+    order = np.argsort(values)
+    ordered = values[order]
+    first = np.ones(len(values), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    found = ordered[first]
+    del ordered
+    which = np.empty(len(values), np.int32)
+    which[order] = np.cumsum(first, dtype=np.int32) - 1
+    return found, which
+
+
+def _arcs(states: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Keys of the arcs from ``states`` by ``tokens``."""
     keys = mixed(states * np.uint64(3) + mixed(tokens))
-    return np.unique(keys >> CLASS_BITS << CLASS_BITS | classes(counts), return_inverse=True)
+    return keys >> CLASS_BITS << CLASS_BITS | classes(counts)
 
 
 def classes(counts: np.ndarray) -> np.ndarray:
@@ -152,30 +182,34 @@ def score_documents(docs: DataFrame, folds: int = 10, floor: float = 0.1) -> Dat
         shard = Shard(table, folds)
         pairs = _answers(told, 1)[shard.word_arcs(_answers(told, 0))[1]]
         at, keys, which = shard.pair_arcs(pairs)
-        weights = np.bincount(which, shard.weights[at], len(keys)).astype(np.int64)
-        return request(column(table, "shard")[0].as_py(), keys, weights, ranges)
+        return request(column(table, "shard")[0].as_py(), keys, shard.count(which, len(keys), at), ranges)
 
     words = answered(dealt.groupBy("shard").applyInArrow(ask_words, REQUEST_DDL), _counts, "words")
     word_arcs = answered(with_answers(dealt, words, ask_word_arcs, REQUEST_DDL), _arc_counts, "word-arcs")
     pair_arcs = answered(with_answers(dealt, _together(words, word_arcs), ask_pair_arcs, REQUEST_DDL), _arc_counts, "pair-arcs")
-    total, distinct = _total_facts(words, 2)
+    total, distinct_words = _total_facts(words, 2)
     word_novelty, pair_novelty = _novelty(word_arcs), _novelty(pair_arcs)
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
         shard = Shard(table, folds)
         counts = _answers(told, 0)
         pairs = _answers(told, 1)[shard.word_arcs(counts)[1]]
-        root = ((counts + floor) / (total + floor * (distinct + 1)))[shard.state_of]
-        left = counts[shard.before]
-        # A state that training never reached has no arcs of its own: its failure arc is free.
-        fail = np.where(left > 0, word_novelty[classes(left).astype(np.int64)], 1.0)
-        weight = (1 - fail) * pairs / np.maximum(left, 1) + fail * root
+        root = (counts + floor) / (total + floor * (distinct_words + 1))
+        weight = np.empty(len(shard.tokens))
+        for part in slices(len(weight)):
+            left = counts[shard.before[part]]
+            # A state that training never reached has no arcs of its own: its failure arc is free.
+            fail = np.where(left > 0, word_novelty[classes(left).astype(np.int64)], 1.0)
+            weight[part] = (1 - fail) * pairs[part] / np.maximum(left, 1) + fail * root[shard.state_of[part]]
         at, _, which = shard.pair_arcs(pairs)
-        left = pairs[at - 1]
-        fail = pair_novelty[classes(left).astype(np.int64)]
-        weight[at] = (1 - fail) * _answers(told, 2)[which] / left + fail * weight[at]
+        arcs = _answers(told, 2)
+        for part in slices(len(at)):
+            here, left = at[part], pairs[at[part] - 1]
+            fail = pair_novelty[classes(left).astype(np.int64)]
+            weight[here] = (1 - fail) * arcs[which[part]] / left + fail * weight[here]
         first = shard.ends - shard.lengths + 1
-        sums = [np.add.reduceat(x, first) for x in ((counts > 0)[shard.state_of].astype(np.int64), np.log10(root), np.log10(weight))]
+        known = (counts > 0).astype(np.int64)
+        sums = [np.add.reduceat(x, first) for x in (known[shard.state_of], np.log10(root)[shard.state_of], np.log10(weight, out=weight))]
         columns = [shard.ids.cast(pa.int64()), shard.held_out, shard.lengths, sums[0], np.full(len(first), total), sums[1], sums[2]]
         return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], [c.split()[0] for c in SCORES_DDL.split(", ")])
 
