@@ -38,7 +38,7 @@ CLASSES = 64
 # Two words seen less often in training are no state of their own.
 SUPPORT = 2
 # Larger shards send a common word pair less often.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 12 << 20
 # Tokens whose keys or weights are worked out at a time.
 SLICE_TOKENS = 1 << 17
 # Answers of later rounds have their ranges moved by so much.

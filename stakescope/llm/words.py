@@ -20,7 +20,7 @@ SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWERED = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint64)
 PLAIN = np.arange(256, dtype=np.uint64)
 # Bytes hashed at a time, which bounds the working memory.
-SLICE = 1 << 21
+SLICE = 1 << 18
 
 
 def column(table: pa.Table | pa.RecordBatch, name: str) -> pa.Array:
