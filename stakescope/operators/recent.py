@@ -129,7 +129,7 @@ def with_past(tx: DataFrame, users: DataFrame) -> DataFrame:
 
     ``users`` has at most one row per ``user_id``; its other columns are added where there is one.
     """
-    ordinary, heavy = split_heavy(tx)
+    ordinary, heavy, _ = split_heavy(tx)
     # Both sides are dealt by user_id already, so this moves users only.
     found = _whole_users(ordinary).join(users, "user_id", "left")
     if heavy is None:

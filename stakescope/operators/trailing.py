@@ -30,6 +30,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stakescope.operators import dedup
 from stakescope.staging import stage
 
 # Users with more rows are spread over several tasks.  There is at most one for every so many rows of the
@@ -49,20 +50,22 @@ def _within_user() -> list[Column]:
     return [F.col("transaction_date").asc_nulls_first(), F.col("id").asc()]
 
 
-def heavy_users(tx: DataFrame) -> list[int | None]:
-    """Users (NULL may be one) with more than :data:`HEAVY_ROWS` rows, counted by a partial aggregate."""
+def heavy_users(tx: DataFrame) -> tuple[list[int | None], int]:
+    """Users (NULL may be one) with more than :data:`HEAVY_ROWS` rows, and the number of all rows, by a partial aggregate."""
     counts = tx.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    return [r["user_id"] for r in counts.where(F.col("n") > HEAVY_ROWS).select("user_id").collect()]
+    heavy = F.collect_list(F.when(F.col("n") > HEAVY_ROWS, F.struct("user_id")))
+    users, total = counts.agg(heavy, F.coalesce(F.sum("n"), F.lit(0))).first()
+    return [u["user_id"] for u in users], total
 
 
-def split_heavy(tx: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of users that fit one task, and those of :func:`heavy_users` if there are any."""
-    heavy = heavy_users(tx)
+def split_heavy(tx: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of users that fit one task, those of :func:`heavy_users` if there are any, and the number of all rows."""
+    heavy, total = heavy_users(tx)
     if not heavy:
-        return tx, None
+        return tx, None, total
     named = F.broadcast(tx.sparkSession.createDataFrame([(u,) for u in heavy], "_heavy bigint"))
     is_heavy = F.col("user_id").eqNullSafe(F.col("_heavy"))
-    return tx.join(named, is_heavy, "left_anti"), tx.join(named, is_heavy, "left_semi")
+    return tx.join(named, is_heavy, "left_anti"), tx.join(named, is_heavy, "left_semi"), total
 
 
 def trailing_sums(
@@ -77,7 +80,11 @@ def trailing_sums(
     """
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
-    ordinary, heavy = split_heavy(tx.select("id", "user_id", "amount", "transaction_date", *carry))
+    ordinary, heavy, total = split_heavy(tx.select("id", "user_id", "amount", "transaction_date", *carry))
+    if total > dedup.TASK_ROWS:
+        # Many short sorts are faster than a few long ones, and a task's memory does not grow with the ledger.
+        least = int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordinary = ordinary.repartition(max(least, total // dedup.TASK_ROWS + 1), "user_id")
     sums = _whole_users(ordinary, lookback, unique)
     return sums if heavy is None else sums.unionByName(_spread_users(heavy, lookback, unique))
 
@@ -165,10 +172,13 @@ def trailing_average(
 def spike_test(amount: Column, s: Column, c: Column, factor) -> Column:
     """``amount > factor * mean`` compared exactly as ``amount * c > factor * s``.
 
-    NULL amount or an empty history is never a spike.
+    NULL amount or an empty history is never a spike.  Only products too close for
+    doubles to tell apart need the slower decimals.
     """
     f = F.lit(Decimal(str(factor)))
-    return F.coalesce((c > 0) & (amount * c > f * s), F.lit(False))
+    left, right = amount.cast("double") * c, f.cast("double") * s.cast("double")
+    clear = F.abs(left - right) > 1e-9 * (F.abs(left) + F.abs(right))
+    return F.coalesce((c > 0) & F.when(clear, left > right).otherwise(amount * c > f * s), F.lit(False))
 
 
 def spikes(

@@ -78,21 +78,27 @@ def combined_anomaly_flags(tx: DataFrame, cutoff: float = 3.0, factor=5, lookbac
 
 def ledger_dashboard_summary(
     tx: DataFrame, page_size: int = 25, threshold=DEFAULT_THRESHOLD, rate: float = TAX_RATE,
-    cutoff: float = 3.0, factor=5, lookback: int = 3, unique: bool = False,
+    cutoff: float = 3.0, factor=5, lookback: int = 3, unique: bool = False, spikes: DataFrame | None = None,
 ) -> DataFrame:
     """Every headline figure in one row.
 
+    ``spikes`` has all spikes of ``tx``, if they are known already.
+
     Columns: ``total_rows``, ``n_amounts``, ``mean``, ``std``, ``n_outliers``,
     ``n_spikes``, ``n_above``, ``avg_tax``, ``total_tax``, ``total_pages``.
     """
-    sums = trailing.trailing_sums(tx, lookback, unique)
     amount = F.col("amount")
-    head = sums.agg(
+    if spikes is None:
+        rows = trailing.trailing_sums(tx, lookback, unique)
+        n_spikes = F.count_if(trailing.spike_test(amount, F.col("_s"), F.col("_c"), factor))
+    else:
+        rows, n_spikes = distinct_transactions(tx.select("id", "amount"), unique), F.lit(spikes.count())
+    head = rows.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count("amount").alias("n_amounts"),
         F.try_divide(F.sum("amount").cast("double"), F.count("amount")).alias("mean"),
         F.stddev_samp(amount.cast("double")).alias("std"),
-        F.count_if(trailing.spike_test(amount, F.col("_s"), F.col("_c"), factor)).alias("n_spikes"),
+        n_spikes.alias("n_spikes"),
         F.count_if(F.coalesce(amount_above(amount, threshold), F.lit(False))).alias("n_above"),
         F.avg(tax(amount, rate)).alias("avg_tax"),
         F.sum(tax(amount, rate)).alias("total_tax"),
@@ -130,16 +136,17 @@ def ledger_page_view(
     return _observed(rows, totals, **{name: F.coalesce(F.max(F.lit(v)), F.lit(v)) for name, v in info.items()})
 
 
-def all_views(tx: DataFrame, unique: bool = False) -> DataFrame:
+def all_views(tx: DataFrame, unique: bool = False, spikes: DataFrame | None = None) -> DataFrame:
     """The entries of the dashboard's four lists in one table.
 
     ``view`` is ``outliers``, ``spikes``, ``volatility`` or ``page``; ``position``
     counts from 1 in each.  ``value`` is the z-score, the mean before the spike or the
-    deviation.  Entries that are no transactions have no ``id`` and ``amount``.
+    deviation.  Entries that are no transactions have no ``id`` and ``amount``.  ``spikes``
+    has all spikes of ``tx``, if they are known already.
     """
     columns = ["id", "user_id", "amount", "value"]
     outliers = zscore.zscore_outliers(tx, unique=unique, columns=("id", "user_id", "amount")).withColumnRenamed("z_score", "value")
-    spikes = trailing.spikes(tx, unique=unique).withColumnRenamed("avg_last_3", "value")
+    spikes = (trailing.spikes(tx, unique=unique) if spikes is None else spikes).withColumnRenamed("avg_last_3", "value")
     page = paging.keyset_page(tx, unique=unique).withColumn("value", F.lit(None).cast("double"))
     lists = {
         "outliers": (outliers, 50, [F.desc("value"), F.asc("id")]),

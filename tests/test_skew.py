@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from frames import ledger
-from stakescope.operators import trailing
+from stakescope.operators import dedup, trailing
 
 
 def _brute_force(rows, lookback=3):
@@ -80,3 +80,18 @@ def test_heavy_users_are_spread_without_changing_the_averages(spark, monkeypatch
 def test_ordinary_users_need_one_shuffle(spark):
     plan = trailing.trailing_average(ledger(spark, _rows(n=50)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_tasks_for_ordinary_users_grow_in_number_with_the_ledger(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "TASK_ROWS", 100)
+    rows = _rows(seed=5, n=1500)
+    averages = trailing.trailing_average(ledger(spark, rows))
+    assert averages.rdd.getNumPartitions() == len(rows) // 100 + 1
+    assert averages.count() == 1500
+
+
+def test_nearly_equal_amounts_are_compared_exactly(spark):
+    start = dt.datetime(2025, 1, 1)
+    pairs = {1: ("19999999.99", "99999999.95"), 2: ("19999999.98", "99999999.91")}  # exactly five times, and a cent more
+    rows = [(10 * user + i, user, Decimal(a), start, False) for user, pair in pairs.items() for i, a in enumerate(pair)]
+    assert [r.id for r in trailing.spikes(ledger(spark, rows)).collect()] == [21]

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from frames import amounts_ledger
+from stakescope.operators import trailing
 from stakescope.operators.metrics import user_volatility_ranked
 from stakescope.plans import jobs, warehouse
 from stakescope.staging import scratch_root, stage, temporary_tables
@@ -43,6 +44,13 @@ def test_clean_table_needs_no_shuffle_on_id(spark, data_dir, work):
     assert clean.count() == again.count()
 
 
+def test_clean_views_look_for_spikes_once(spark, data_dir, work, monkeypatch):
+    sought = []
+    monkeypatch.setattr(trailing, "trailing_sums", lambda tx, *args, sums=trailing.trailing_sums: sought.append(tx) or sums(tx, *args))
+    warehouse.ledger_dedup_unique_reports(spark, f"{data_dir}/sf0.001", work)
+    assert len(sought) == 2  # in the clean table, and in the extract to compare the times
+
+
 def test_clean_views_report_totals_segments_and_times(spark, data_dir, work):
     warehouse.ledger_dedup_unique_reports(spark, f"{data_dir}/sf0.001", work)
     figures = spark.read.parquet(f"{work}/figures").first().asDict()
